@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.model import NIGHTLY_RUN, RunContext
-from orderlake.operators import curate, sales
+from orderlake.operators import curate, customers, sales
 from orderlake.sources.tables import read_orders
 
 
@@ -76,3 +76,50 @@ def run_order_amount_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     return sales.weekday_hour_profile(_silver(spark, folder, NIGHTLY_RUN))
+
+
+# --- customers -------------------------------------------------------------
+
+
+def run_customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_metrics(_silver(spark, folder, NIGHTLY_RUN))
+
+
+def run_customer_rfm(spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
+    return customers.customer_rfm(_silver(spark, folder, ctx), ctx)
+
+
+def run_customer_value_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_value_tiers(_silver(spark, folder, NIGHTLY_RUN))
+
+
+def run_top_customers_by_value(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    return customers.top_customers_by_value(_silver(spark, folder, NIGHTLY_RUN), k)
+
+
+def run_top_customers_per_month(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return customers.top_customers_per_month(_silver(spark, folder, NIGHTLY_RUN), k)
+
+
+def run_customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_cohort_retention(_silver(spark, folder, NIGHTLY_RUN))
+
+
+def run_new_vs_returning_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.new_vs_returning_by_month(_silver(spark, folder, NIGHTLY_RUN))
+
+
+def run_customer_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_order_gaps(_silver(spark, folder, NIGHTLY_RUN))
+
+
+def run_customer_tenure_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_tenure_distribution(_silver(spark, folder, NIGHTLY_RUN))
+
+
+def run_recent_orders_by_customer(spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
+    return customers.recent_orders_by_customer(_silver(spark, folder, ctx), ctx)
+
+
+def run_customer_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_revenue_concentration(_silver(spark, folder, NIGHTLY_RUN))
