@@ -98,7 +98,7 @@ def month_start(c: str | Column) -> Column:
 
 def decimal_text(c: str | Column) -> Column:
     """A decimal written with exactly two places and no grouping."""
-    return F.format_string("%.2f", col(c).cast("decimal(38,2)"))
+    return col(c).cast("decimal(38,2)").cast("string")
 
 
 def instant_text(c: str | Column) -> Column:

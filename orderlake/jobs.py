@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.model import NIGHTLY_RUN, RunContext
-from orderlake.operators import curate, customers, sales
+from orderlake.operators import curate, customers, profiling, quality, sales, timeseries
 from orderlake.sources.tables import read_orders
 
 
@@ -123,3 +123,89 @@ def run_recent_orders_by_customer(spark: SparkSession, folder: str, ctx: RunCont
 
 def run_customer_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_revenue_concentration(_silver(spark, folder, NIGHTLY_RUN))
+
+
+# --- revenue series --------------------------------------------------------
+
+
+def run_month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.month_over_month_growth(_silver(spark, folder, NIGHTLY_RUN))
+
+
+def run_running_revenue_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.running_revenue_by_day(_silver(spark, folder, NIGHTLY_RUN))
+
+
+def run_rolling_7day_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.rolling_7day_revenue(_silver(spark, folder, NIGHTLY_RUN))
+
+
+def run_daily_revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.daily_revenue_anomalies(_silver(spark, folder, NIGHTLY_RUN))
+
+
+# --- quality checks --------------------------------------------------------
+
+
+def run_check_negative_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The negative-amount check on bronze, where refunds make it fail."""
+    return quality.check_negative_amounts(read_orders(spark, folder))
+
+
+def run_check_status_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """The status-domain check on bronze."""
+    return quality.check_status_domain(read_orders(spark, folder))
+
+
+def run_check_totals_match(spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
+    silver = _silver(spark, folder, ctx)
+    return quality.check_totals_match(silver, sales.gold_orders(silver, ctx))
+
+
+def run_quality_report(spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
+    silver = _silver(spark, folder, ctx)
+    return quality.quality_report(silver, sales.gold_orders(silver, ctx))
+
+
+def run_silver_drop_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.silver_drop_reasons(read_orders(spark, folder))
+
+
+def run_gold_reconciliation_by_group(spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
+    silver = _silver(spark, folder, ctx)
+    return quality.gold_reconciliation_by_group(silver, sales.gold_orders(silver, ctx))
+
+
+# --- bronze profiling ------------------------------------------------------
+
+
+def run_bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.bronze_column_profile(read_orders(spark, folder))
+
+
+def run_status_value_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.status_value_audit(read_orders(spark, folder))
+
+
+def run_duplicate_order_report(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.duplicate_order_report(read_orders(spark, folder))
+
+
+def run_timestamp_anomalies(spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
+    return profiling.timestamp_anomalies(read_orders(spark, folder), ctx.as_of)
+
+
+def run_load_volume_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.load_volume_by_batch(read_orders(spark, folder))
+
+
+def run_processing_lag_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.processing_lag_by_status(read_orders(spark, folder))
+
+
+def run_late_arriving_orders(spark: SparkSession, folder: str, grace_days: int = 1) -> DataFrame:
+    return profiling.late_arriving_orders(read_orders(spark, folder), grace_days)
+
+
+def run_late_data_impact_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.late_data_impact_by_month(_silver(spark, folder, NIGHTLY_RUN))
