@@ -10,11 +10,18 @@ Clocked jobs use :data:`orderlake.model.NIGHTLY_RUN` unless a ``ctx`` is given.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.model import NIGHTLY_RUN, RunContext
+from orderlake.model import BRONZE, NIGHTLY_RUN, RunContext
 from orderlake.operators import curate, customers, profiling, quality, sales, timeseries
-from orderlake.sources.tables import read_orders
+from orderlake.plans import incremental, pipeline
+from orderlake.plans.layers import LayerStore, resolve_namespace
+from orderlake.session import fresh_dir
+from orderlake.sources.tables import read_environments, read_orders
 
 
 def _silver(spark: SparkSession, folder: str, ctx: RunContext) -> DataFrame:
@@ -209,3 +216,133 @@ def run_late_arriving_orders(spark: SparkSession, folder: str, grace_days: int =
 
 def run_late_data_impact_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.late_data_impact_by_month(_silver(spark, folder, NIGHTLY_RUN))
+
+
+# --- stored layers ---------------------------------------------------------
+
+
+def sandbox_store(spark: SparkSession, folder: str, environment: str | None = None) -> LayerStore:
+    """A layer store for an environment, in a fresh folder and a namespace prefix of its own.
+
+    The packaged jobs replay runs here so that they never touch an
+    environment's real namespace; a scheduled run builds its LayerStore
+    with the shared warehouse root and no prefix.
+    """
+    namespace = resolve_namespace(read_environments(spark, folder), environment)
+    root = fresh_dir(spark, "layers")
+    return LayerStore(spark, root, namespace, schema_prefix=f"sandbox_{uuid.uuid4().hex[:8]}_")
+
+
+def run_bootstrap_layers(spark: SparkSession, folder: str, environment: str | None = None) -> DataFrame:
+    """Create the environment's namespace and typed empty layers; report their row counts."""
+    return pipeline.bootstrap_layers(sandbox_store(spark, folder, environment))
+
+
+def run_write_layer(spark: SparkSession, folder: str, environment: str | None = None) -> DataFrame:
+    """Replace bronze with all of orders_raw and report the rows written."""
+    store = sandbox_store(spark, folder, environment)
+    store.ensure()
+    written = store.write(BRONZE, read_orders(spark, folder))
+    return spark.createDataFrame([(BRONZE, written)], "table_name string, row_count long")
+
+
+def run_read_layer(spark: SparkSession, folder: str, environment: str | None = None) -> DataFrame:
+    """Bronze as read back from one environment after other rows went to another environment."""
+    store = sandbox_store(spark, folder, environment)
+    store.ensure()
+    orders = read_orders(spark, folder)
+    store.write(BRONZE, orders)
+    other_env = "dev" if environment == "test" else "test"
+    other = LayerStore(spark, store.root, resolve_namespace(read_environments(spark, folder), other_env), store.schema_prefix)
+    other.ensure()
+    other.write(BRONZE, orders.where(F.col("amount") < 0))
+    return store.read(BRONZE)
+
+
+def _nightly(spark: SparkSession, folder: str, ctx: RunContext, environment: str | None = None):
+    store = sandbox_store(spark, folder, environment)
+    return store, pipeline.nightly_elt_run(store, read_orders(spark, folder), ctx)
+
+
+def run_nightly_elt_run(spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
+    """Full nightly refresh of the default environment; returns each stored layer's row count."""
+    return _nightly(spark, folder, ctx)[1].counts
+
+
+def run_layer_row_counts(spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
+    store, _ = _nightly(spark, folder, ctx)
+    return store.row_counts()
+
+
+def run_layer_schema_check(spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
+    store, _ = _nightly(spark, folder, ctx)
+    return store.schema_check()
+
+
+def run_preview_layer(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The first n bronze rows by order id (nulls last), ties by update and load time."""
+    orders = read_orders(spark, folder)
+    return pipeline.preview(orders, n, pipeline.bronze_preview_order(orders.columns))
+
+
+def run_restore_previous_layer(spark: SparkSession, folder: str, cutoff: int | None = None) -> DataFrame:
+    """Write bronze up to a load, replace it with everything, restore it; return bronze as restored.
+
+    The default cutoff is the load before the latest one: the rollback after a bad nightly load.
+    """
+    orders = read_orders(spark, folder)
+    if cutoff is None:
+        cutoff = orders.agg(F.max("load_id")).first()[0] - 1
+    store = sandbox_store(spark, folder)
+    store.ensure()
+    store.write(BRONZE, orders.where(F.col("load_id") <= cutoff))
+    store.write(BRONZE, orders)
+    store.restore_previous(BRONZE)
+    return store.read(BRONZE)
+
+
+def _load_bounds(orders: DataFrame) -> tuple[int, int]:
+    row = orders.agg(F.min("load_id").alias("lo"), F.max("load_id").alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
+def run_incremental_bronze_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load bronze in two nightly increments, resuming after the last committed load; return all loaded rows."""
+    orders = read_orders(spark, folder)
+    lo, hi = _load_bounds(orders)
+    loader = incremental.IncrementalBronzeLoad(spark, fresh_dir(spark, "bronze-incremental"))
+    loader.load(orders, up_to_load_id=(lo + hi) // 2)
+    loader.load(orders)
+    return loader.read()
+
+
+def run_incremental_gold_refresh(
+    spark: SparkSession, folder: str, up_to_load_id: int | None = None, ctx: RunContext = NIGHTLY_RUN
+) -> DataFrame:
+    """Build gold from the older loads, then refresh only the months the newer loads touch."""
+    orders = read_orders(spark, folder)
+    lo, hi = _load_bounds(orders)
+    up_to = hi if up_to_load_id is None else up_to_load_id
+    first = min((lo + up_to) // 2, up_to)
+    gold = incremental.MonthlyGold(spark, fresh_dir(spark, "gold-monthly"))
+    gold.refresh(curate.curate_orders(orders.where(F.col("load_id") <= first), ctx), ctx)
+    silver_now = curate.curate_orders(orders.where(F.col("load_id") <= up_to), ctx)
+    new_rows = silver_now.where(F.col("load_id") > first)
+    gold.refresh(silver_now, ctx, months=incremental.touched_months(new_rows))
+    return gold.read()
+
+
+def run_backfill_gold_months(
+    spark: SparkSession,
+    folder: str,
+    from_month: dt.date = dt.date(2025, 1, 1),
+    to_month: dt.date = dt.date(2025, 12, 1),
+    ctx: RunContext = NIGHTLY_RUN,
+) -> DataFrame:
+    """Rebuild the gold months of a range (by default the calendar year 2025)."""
+    gold = incremental.MonthlyGold(spark, fresh_dir(spark, "gold-monthly"))
+    return incremental.backfill_gold_months(gold, _silver(spark, folder, ctx), ctx, from_month, to_month)
+
+
+def run_partitioned_silver_export(spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
+    return incremental.export_partitioned_silver(_silver(spark, folder, ctx), fresh_dir(spark, "silver-export"))
