@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.model import BRONZE, NIGHTLY_RUN, RunContext
-from orderlake.operators import curate, customers, profiling, quality, sales, timeseries
+from orderlake.operators import curate, customers, profiling, quality, sales, timeseries, versions
 from orderlake.plans import incremental, pipeline
 from orderlake.plans.layers import LayerStore, resolve_namespace
 from orderlake.session import fresh_dir
-from orderlake.sources.tables import read_environments, read_orders
+from orderlake.sources.tables import read_environments, read_orders, read_updates
 
 
 def _silver(spark: SparkSession, folder: str, ctx: RunContext) -> DataFrame:
@@ -346,3 +346,50 @@ def run_backfill_gold_months(
 
 def run_partitioned_silver_export(spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
     return incremental.export_partitioned_silver(_silver(spark, folder, ctx), fresh_dir(spark, "silver-export"))
+
+
+# --- order versions and the change feed -------------------------------------
+
+
+def run_dedupe_exact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.dedupe_exact_rows(read_orders(spark, folder))
+
+
+def run_latest_order_version(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.latest_order_version(read_orders(spark, folder))
+
+
+def run_merge_order_updates(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.merge_order_updates(read_orders(spark, folder), read_updates(spark, folder))
+
+
+def run_current_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.current_monthly_sales(run_merge_order_updates(spark, folder))
+
+
+def run_current_customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.current_customer_metrics(run_merge_order_updates(spark, folder))
+
+
+def run_order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.order_status_history(read_orders(spark, folder), read_updates(spark, folder))
+
+
+def run_order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.order_status_transitions(read_orders(spark, folder), read_updates(spark, folder))
+
+
+def run_fulfillment_funnel_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.fulfillment_funnel_by_month(read_orders(spark, folder), read_updates(spark, folder))
+
+
+def run_orphan_updates(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.orphan_updates(read_orders(spark, folder), read_updates(spark, folder))
+
+
+def run_order_amount_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.order_amount_revisions(read_orders(spark, folder), read_updates(spark, folder))
+
+
+def run_update_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.update_feed_quality(read_updates(spark, folder), read_orders(spark, folder))
