@@ -21,7 +21,8 @@ from orderlake.operators import curate, customers, profiling, quality, sales, ti
 from orderlake.plans import incremental, pipeline
 from orderlake.plans.layers import LayerStore, resolve_namespace
 from orderlake.session import fresh_dir
-from orderlake.sources.tables import read_environments, read_orders, read_updates
+from orderlake.sources import landing
+from orderlake.sources.tables import read_environments, read_landing, read_orders, read_updates
 
 
 def _silver(spark: SparkSession, folder: str, ctx: RunContext) -> DataFrame:
@@ -393,3 +394,26 @@ def run_order_amount_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_update_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
     return versions.update_feed_quality(read_updates(spark, folder), read_orders(spark, folder))
+
+
+# --- landing folder --------------------------------------------------------
+
+
+def run_ingest_landing_json(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.ingest_landing_json(read_landing(spark, folder))
+
+
+def run_landing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.landing_quarantine(read_landing(spark, folder))
+
+
+def run_landing_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.landing_redeliveries(read_landing(spark, folder))
+
+
+def run_landing_field_census(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.landing_field_census(read_landing(spark, folder))
+
+
+def run_landing_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.landing_file_reconciliation(read_landing(spark, folder))
