@@ -22,6 +22,7 @@ from orderlake.plans import incremental, pipeline
 from orderlake.plans.layers import LayerStore, resolve_namespace
 from orderlake.session import fresh_dir
 from orderlake.sources import landing
+from orderlake.streaming import aggregates, landing_to_bronze, order_upserts
 from orderlake.sources.tables import read_environments, read_landing, read_orders, read_updates
 
 
@@ -417,3 +418,34 @@ def run_landing_field_census(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_landing_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return landing.landing_file_reconciliation(read_landing(spark, folder))
+
+
+# --- streams ---------------------------------------------------------------
+# Each stream job runs its query over every file present (availableNow),
+# then returns what the sink holds.  Run again with the same folders, a job
+# resumes from its checkpoint and processes only files that arrived since.
+
+
+def run_stream_landing_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    job = landing_to_bronze.LandingToBronze(spark, fresh_dir(spark, "landing-bronze"), fresh_dir(spark, "landing-checkpoint"))
+    job.start(landing_to_bronze.landing_stream(spark, folder)).awaitTermination()
+    return job.bronze()
+
+
+def run_streaming_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    job = aggregates.daily_revenue(spark, fresh_dir(spark, "daily-revenue"), fresh_dir(spark, "daily-revenue-checkpoint"))
+    job.start(aggregates.daily_revenue_updates(aggregates.bronze_stream(spark, folder))).awaitTermination()
+    return job.read()
+
+
+def run_streaming_quality_counters(spark: SparkSession, folder: str) -> DataFrame:
+    job = aggregates.quality_counters(spark, fresh_dir(spark, "load-counters"), fresh_dir(spark, "load-counters-checkpoint"))
+    job.start(aggregates.quality_counter_updates(aggregates.bronze_stream(spark, folder))).awaitTermination()
+    return job.read()
+
+
+def run_streaming_order_upserts(spark: SparkSession, folder: str) -> DataFrame:
+    job = order_upserts.OrderUpserts(spark, fresh_dir(spark, "order-upserts"), fresh_dir(spark, "order-upserts-checkpoint"))
+    job.initialize(read_orders(spark, folder))
+    job.start(order_upserts.updates_stream(spark, folder)).awaitTermination()
+    return job.current()
