@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.model import BRONZE, NIGHTLY_RUN, RunContext
-from orderlake.operators import curate, customers, profiling, quality, sales, timeseries, versions
+from orderlake.operators import approx, curate, customers, models, profiling, quality, sales, timeseries, versions
 from orderlake.plans import incremental, pipeline
 from orderlake.plans.layers import LayerStore, resolve_namespace
 from orderlake.session import fresh_dir
@@ -449,3 +449,34 @@ def run_streaming_order_upserts(spark: SparkSession, folder: str) -> DataFrame:
     job.initialize(read_orders(spark, folder))
     job.start(order_upserts.updates_stream(spark, folder)).awaitTermination()
     return job.current()
+
+
+# --- sketches, samples and models -------------------------------------------
+
+
+def run_approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(_silver(spark, folder, NIGHTLY_RUN))
+
+
+def run_approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_amount_quantiles(_silver(spark, folder, NIGHTLY_RUN))
+
+
+def run_heavy_customers(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    return approx.heavy_customers(read_orders(spark, folder), share)
+
+
+def run_sample_orders_by_status(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return approx.sample_orders_by_status(_silver(spark, folder, NIGHTLY_RUN), fraction, seed)
+
+
+def run_customer_segments_kmeans(spark: SparkSession, folder: str, k: int = 4, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
+    return models.customer_segments_kmeans(_silver(spark, folder, ctx), ctx, k)
+
+
+def run_cancellation_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    return models.cancellation_propensity(run_merge_order_updates(spark, folder))
+
+
+def run_monthly_revenue_forecast(spark: SparkSession, folder: str, horizon: int = 3) -> DataFrame:
+    return models.monthly_revenue_forecast(_silver(spark, folder, NIGHTLY_RUN), horizon)
