@@ -71,3 +71,15 @@ def curate_orders(bronze: DataFrame, ctx: RunContext) -> DataFrame:
         .transform(with_processing_stamp, ctx)
     )
     return silver.select(*SILVER_SCHEMA.fieldNames())
+
+
+# Reference SQL (DuckDB dialect) over orders_raw, run 2027-02-01 02:00:00 UTC, as_of 2027-02-01.
+CURATE_ORDERS_SQL = """
+SELECT *, CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month,
+       CAST(quarter(order_date) AS INTEGER) AS order_quarter,
+       CAST(date_diff('day', order_date, DATE '2027-02-01') AS INTEGER) AS days_since_order,
+       coalesce(date_diff('day', order_date, DATE '2027-02-01') <= 30, false) AS is_recent_order,
+       coalesce(amount > 500, false) AS is_high_value,
+       TIMESTAMPTZ '2027-02-01 02:00:00+00' AS processing_timestamp
+FROM orders_raw WHERE amount > 0 AND status IS NOT NULL
+"""

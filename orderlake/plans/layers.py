@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,16 +106,16 @@ class LayerStore:
     def _write_version(self, layer: str, df: DataFrame) -> int:
         version = self._next_version(layer)
         table = self._version_table(layer, version)
-        observed = Observation(f"{self.schema}_{layer}_{version}")
-        counted = conform(df, LAYER_SCHEMAS[layer]).observe(observed, F.count(F.lit(1)).alias("rows"))
         try:
-            counted.write.format("parquet").mode("errorifexists").saveAsTable(table)
+            conform(df, LAYER_SCHEMAS[layer]).write.format("parquet").mode("errorifexists").saveAsTable(table)
         except Exception:
             # Only the table this call was creating is dropped; readers stay on the last version.
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
             raise
+        # Counting the committed version reads no columns, only the files' row groups.
+        written = self.spark.table(table).count()
         self._point(layer, self.history(layer) + [version])
-        return int(observed.get["rows"])
+        return written
 
     def write(self, layer: str, df: DataFrame) -> int:
         """Replace a layer's contents with ``df``; return the rows written."""

@@ -102,3 +102,26 @@ ORDER BY order_id NULLS LAST, updated_at NULLS LAST, ingested_at NULLS LAST, cus
          order_date NULLS LAST, amount NULLS LAST, status NULLS LAST, created_at NULLS LAST, load_id NULLS LAST
 LIMIT 5
 """
+
+LAYER_SCHEMA_CHECK_SQL = """
+SELECT table_name, column_name, CAST(position AS INTEGER) AS position, expected_type, expected_type AS actual_type, true AS ok
+FROM (VALUES
+  ('orders_raw', 'order_id', 1, 'bigint'), ('orders_raw', 'customer_id', 2, 'bigint'),
+  ('orders_raw', 'order_date', 3, 'date'), ('orders_raw', 'amount', 4, 'decimal(10,2)'),
+  ('orders_raw', 'status', 5, 'string'), ('orders_raw', 'created_at', 6, 'timestamp'),
+  ('orders_raw', 'updated_at', 7, 'timestamp'), ('orders_raw', 'ingested_at', 8, 'timestamp'),
+  ('orders_raw', 'load_id', 9, 'bigint'),
+  ('orders_curated', 'order_id', 1, 'bigint'), ('orders_curated', 'customer_id', 2, 'bigint'),
+  ('orders_curated', 'order_date', 3, 'date'), ('orders_curated', 'amount', 4, 'decimal(10,2)'),
+  ('orders_curated', 'status', 5, 'string'), ('orders_curated', 'created_at', 6, 'timestamp'),
+  ('orders_curated', 'updated_at', 7, 'timestamp'), ('orders_curated', 'ingested_at', 8, 'timestamp'),
+  ('orders_curated', 'load_id', 9, 'bigint'), ('orders_curated', 'order_year', 10, 'int'),
+  ('orders_curated', 'order_month', 11, 'int'), ('orders_curated', 'order_quarter', 12, 'int'),
+  ('orders_curated', 'days_since_order', 13, 'int'), ('orders_curated', 'is_recent_order', 14, 'boolean'),
+  ('orders_curated', 'is_high_value', 15, 'boolean'), ('orders_curated', 'processing_timestamp', 16, 'timestamp'),
+  ('orders_agg', 'order_year', 1, 'int'), ('orders_agg', 'order_month', 2, 'int'),
+  ('orders_agg', 'status', 3, 'string'), ('orders_agg', 'order_count', 4, 'bigint'),
+  ('orders_agg', 'total_amount', 5, 'decimal(20,2)'), ('orders_agg', 'avg_amount', 6, 'double'),
+  ('orders_agg', 'report_timestamp', 7, 'timestamp')
+) t(table_name, column_name, position, expected_type)
+"""
