@@ -38,35 +38,58 @@ def _as_text(field: T.StructField, c: Column) -> Column:
 
 
 def bronze_column_profile(bronze: DataFrame) -> DataFrame:
-    """Rows, nulls, distinct values, minimum and maximum of every bronze column, in table order.
+    """Rows, nulls, distinct values, minimum and maximum of every bronze column.
 
-    One aggregate computes all columns; Spark plans the exact distinct counts
-    together, de-duplicating each column's values before the shuffle.
+    Two global aggregates: one for counts and typed extremes, one for the
+    exact distinct counts (which Spark plans together, de-duplicating each
+    column's values before the shuffle).  Each yields one row per column; a
+    union grouped by column name puts the halves together without a join.
     """
     fields = [f for f in BRONZE_SCHEMA.fields if f.name in bronze.columns]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        aggs += [
-            F.count(F.col(f.name)).alias(f"_n{i}"),
-            F.count_distinct(F.col(f.name)).alias(f"_d{i}"),
-            F.min(F.col(f.name)).alias(f"_lo{i}"),
-            F.max(F.col(f.name)).alias(f"_hi{i}"),
-        ]
-    stats = bronze.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col("_rows").alias("rows"),
-                (F.col("_rows") - F.col(f"_n{i}")).alias("nulls"),
-                F.col(f"_d{i}").alias("distinct_values"),
-                _as_text(f, F.col(f"_lo{i}")).alias("min_value"),
-                _as_text(f, F.col(f"_hi{i}")).alias("max_value"),
+    typed = bronze.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count(F.col(f.name)).alias(f"_n{i}") for i, f in enumerate(fields)],
+        *[F.min(F.col(f.name)).alias(f"_lo{i}") for i, f in enumerate(fields)],
+        *[F.max(F.col(f.name)).alias(f"_hi{i}") for i, f in enumerate(fields)],
+    )
+    typed_rows = typed.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(f.name).alias("column_name"),
+                        F.col("_rows").alias("rows"),
+                        (F.col("_rows") - F.col(f"_n{i}")).alias("nulls"),
+                        F.lit(None).cast("long").alias("distinct_values"),
+                        _as_text(f, F.col(f"_lo{i}")).alias("min_value"),
+                        _as_text(f, F.col(f"_hi{i}")).alias("max_value"),
+                    )
+                    for i, f in enumerate(fields)
+                ]
+            )
+        )
+    )
+    distinct = bronze.agg(*[F.count_distinct(F.col(f.name)).alias(f"_d{i}") for i, f in enumerate(fields)])
+    distinct_rows = distinct.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(f.name).alias("column_name"),
+                        F.lit(None).cast("long").alias("rows"),
+                        F.lit(None).cast("long").alias("nulls"),
+                        F.col(f"_d{i}").alias("distinct_values"),
+                        F.lit(None).cast("string").alias("min_value"),
+                        F.lit(None).cast("string").alias("max_value"),
+                    )
+                    for i, f in enumerate(fields)
+                ]
             )
-            for i, f in enumerate(fields)
-        ]
+        )
+    )
+    return typed_rows.unionByName(distinct_rows).groupBy("column_name").agg(
+        *[F.max(c).alias(c) for c in ("rows", "nulls", "distinct_values", "min_value", "max_value")]
     )
-    return stats.select(F.inline(rows))
 
 
 def status_value_audit(bronze: DataFrame) -> DataFrame:

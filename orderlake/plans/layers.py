@@ -101,7 +101,10 @@ class LayerStore:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION '{self.root}/{self.schema}.db'")
         for layer in LAYERS:
             if not self._exists(self.view_name(layer)):
-                self._write_version(layer, self.spark.createDataFrame([], LAYER_SCHEMAS[layer]))
+                version = self._next_version(layer)
+                columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LAYER_SCHEMAS[layer].fields)
+                self.spark.sql(f"CREATE TABLE {self._version_table(layer, version)} ({columns}) USING parquet")
+                self._point(layer, [version])
 
     def _write_version(self, layer: str, df: DataFrame) -> int:
         version = self._next_version(layer)
