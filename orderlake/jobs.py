@@ -373,6 +373,10 @@ def run_current_customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return versions.current_customer_metrics(run_merge_order_updates(spark, folder))
 
 
+def run_rejected_order_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.rejected_order_changes(read_orders(spark, folder), read_updates(spark, folder))
+
+
 def run_order_status_history(spark: SparkSession, folder: str) -> DataFrame:
     return versions.order_status_history(read_orders(spark, folder), read_updates(spark, folder))
 

@@ -117,8 +117,11 @@ def merge_order_updates(bronze: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def rejected_changes(bronze: DataFrame, updates: DataFrame) -> DataFrame:
-    """Changes set aside by the merge: unknown change type, or an order bronze does not hold."""
+def rejected_order_changes(bronze: DataFrame, updates: DataFrame) -> DataFrame:
+    """Changes the merge sets aside, with why: an unknown change type, or an order bronze does not hold.
+
+    Kept so they can be corrected at the source or replayed once the order arrives.
+    """
     changes = distinct_changes(updates).where(F.col("order_id").isNotNull())
     known = bronze.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     unknown_type = changes.where(change_kind().isNull()).withColumn("reason", F.lit("unknown_change_type"))
@@ -452,3 +455,12 @@ SELECT CAST(u.ingested_at AT TIME ZONE 'UTC' AS DATE) AS ingest_date, count(*) A
        count(*) FILTER (WHERE u.changed_at < f.c) AS before_order
 FROM order_updates u LEFT JOIN f ON u.order_id = f.order_id GROUP BY ALL
 """
+
+REJECTED_ORDER_CHANGES_SQL = f"""
+WITH ch AS (SELECT DISTINCT ON (change_id) * FROM order_updates WHERE order_id IS NOT NULL)
+SELECT *, 'unknown_change_type' AS reason FROM ch
+WHERE coalesce({_KIND} NOT IN ('update', 'delete'), true)
+UNION ALL
+SELECT *, 'unknown_order' FROM ch
+WHERE {_KIND} IN ('update', 'delete') AND NOT EXISTS (SELECT 1 FROM orders_raw o WHERE o.order_id = ch.order_id)
+"""

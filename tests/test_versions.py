@@ -16,6 +16,7 @@ NAMES = [
     "orphan_updates",
     "order_amount_revisions",
     "update_feed_quality",
+    "rejected_order_changes",
 ]
 
 
