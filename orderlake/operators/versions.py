@@ -70,12 +70,8 @@ def distinct_changes(updates: DataFrame) -> DataFrame:
 
 
 def _applicable_changes(updates: DataFrame) -> DataFrame:
-    return (
-        distinct_changes(updates)
-        .where(F.col("order_id").isNotNull())
-        .withColumn("kind", change_kind())
-        .where(F.col("kind").isNotNull())
-    )
+    """Feed rows that can apply: an order id and an update or delete (re-deliveries are left in)."""
+    return updates.where(F.col("order_id").isNotNull()).withColumn("kind", change_kind()).where(F.col("kind").isNotNull())
 
 
 def merge_order_updates(bronze: DataFrame, updates: DataFrame) -> DataFrame:
@@ -86,27 +82,39 @@ def merge_order_updates(bronze: DataFrame, updates: DataFrame) -> DataFrame:
     sequential fold reduces to aggregates over the accepted changes: deleted
     if any accepted delete; status and amount from the last update carrying
     them (by changed_at, then change_id); updated_at from the last update.
-    Re-applying the feed gives the same maxima, so the merge is idempotent.
+    Maxima absorb repeats, so a re-delivered change counts once without a
+    separate de-duplication, and replaying the feed gives the same result.
+
+    The start is joined once with the feed and aggregated on the join's own
+    order_id partitioning: two shuffles in all (bronze and feed by order id).
     """
     start = latest_order_version(bronze).select(*ORDER_COLUMNS)
-    changes = _applicable_changes(updates)
-    accepted = changes.join(start.select("order_id", F.col("updated_at").alias("_start_at")), "order_id").where(
-        F.col("_start_at").isNull() | (F.col("changed_at") >= F.col("_start_at"))
+    changes = _applicable_changes(updates).select(
+        "order_id",
+        "kind",
+        "changed_at",
+        "change_id",
+        F.col("status").alias("_new_status"),
+        F.col("amount").alias("_new_amount"),
+    )
+    joined = start.join(changes, "order_id", "left")
+    accepted = F.col("changed_at").isNotNull() & (
+        F.col("updated_at").isNull() | (F.col("changed_at") >= F.col("updated_at"))
     )
-    is_update = F.col("kind") == "update"
+    is_update = accepted & (F.col("kind") == "update")
 
     def last(value: str) -> Column:
         stamp = F.struct(F.col("changed_at"), F.col("change_id"), F.col(value).alias("v"))
         return F.max(F.when(is_update & F.col(value).isNotNull(), stamp)).getField("v")
 
-    per_order = accepted.groupBy("order_id").agg(
-        F.max(F.col("kind") == "delete").alias("_deleted"),
-        last("status").alias("_status"),
-        last("amount").alias("_amount"),
+    per_order = joined.groupBy("order_id").agg(
+        *[F.first(c).alias(c) for c in ORDER_COLUMNS if c != "order_id"],
+        F.max(accepted & (F.col("kind") == "delete")).alias("_deleted"),
+        last("_new_status").alias("_status"),
+        last("_new_amount").alias("_amount"),
         F.max(F.when(is_update, F.col("changed_at"))).alias("_updated_at"),
     )
-    merged = start.join(per_order, "order_id", "left").where(~F.coalesce(F.col("_deleted"), F.lit(False)))
-    return merged.select(
+    return per_order.where(~F.coalesce(F.col("_deleted"), F.lit(False))).select(
         "order_id",
         "customer_id",
         "order_date",
