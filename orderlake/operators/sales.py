@@ -41,10 +41,15 @@ def monthly_sales(silver: DataFrame, ctx: RunContext) -> DataFrame:
             F.max("amount").alias("max_amount"),
             F.min("amount").alias("min_amount"),
         )
-        .withColumns({"report_date": as_of_date(ctx), "report_timestamp": run_timestamp(ctx)})
+        .transform(with_report_stamps, ctx)
     )
 
 
+def with_report_stamps(df: DataFrame, ctx: RunContext) -> DataFrame:
+    """report_date and report_timestamp: the run's day and instant on every report row."""
+    return df.withColumns({"report_date": as_of_date(ctx), "report_timestamp": run_timestamp(ctx)})
+
+
 def gold_orders(silver: DataFrame, ctx: RunContext) -> DataFrame:
     """The stored gold layer: monthly sales without extremes and report date."""
     return monthly_sales(silver, ctx).select(*GOLD_SCHEMA.fieldNames())

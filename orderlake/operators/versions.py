@@ -61,7 +61,9 @@ def latest_order_version(bronze: DataFrame) -> DataFrame:
     picked = versions.groupBy("order_id").agg(
         F.max(F.struct(*[F.col(c) for c in VERSION_ORDER])).alias("_v"), F.count(F.lit(1)).alias("versions")
     )
-    return picked.select(*[F.col(f"_v.{c}").alias(c) for c in cols], "versions")
+    # The grouping key itself (not its copy inside the struct) keeps the output
+    # known to be partitioned by order id, so joins on it need no new shuffle.
+    return picked.select(*[F.col(c) if c == "order_id" else F.col(f"_v.{c}").alias(c) for c in cols], "versions")
 
 
 def distinct_changes(updates: DataFrame) -> DataFrame:

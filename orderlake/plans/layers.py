@@ -157,3 +157,18 @@ class LayerStore:
                 rows.append((layer, f.name, pos, f.dataType.simpleString(), actual_type, ok))
         schema = "table_name string, column_name string, position int, expected_type string, actual_type string, ok boolean"
         return self.spark.createDataFrame(rows, schema)
+
+
+def ensure_layers(store: LayerStore) -> None:
+    """Create the namespace and any missing typed, empty layer; existing data stays."""
+    store.ensure()
+
+
+def write_layer(store: LayerStore, layer: str, df: DataFrame) -> int:
+    """Replace a layer's whole contents; return the rows written."""
+    return store.write(layer, df)
+
+
+def read_layer(store: LayerStore, layer: str) -> DataFrame:
+    """A layer's current contents."""
+    return store.read(layer)
