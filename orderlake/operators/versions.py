@@ -147,9 +147,10 @@ def status_events(bronze: DataFrame, updates: DataFrame) -> DataFrame:
         bronze.where(F.col("order_id").isNotNull() & F.col("updated_at").isNotNull() & F.col("status").isNotNull())
         .select("order_id", F.col("updated_at").alias("at"), "status")
     )
+    # A re-delivered change repeats an event at the same instant; the per-instant
+    # maximum absorbs it, so the feed needs no de-duplication shuffle.
     from_feed = (
-        distinct_changes(updates)
-        .where(F.col("order_id").isNotNull() & F.col("status").isNotNull() & (change_kind() == "update"))
+        updates.where(F.col("order_id").isNotNull() & F.col("status").isNotNull() & (change_kind() == "update"))
         .select("order_id", F.col("changed_at").alias("at"), "status")
     )
     events = from_bronze.unionByName(from_feed).repartition("order_id")
@@ -243,10 +244,11 @@ def order_amount_revisions(bronze: DataFrame, updates: DataFrame) -> DataFrame:
     before feed at the same instant, bronze by load time then amount, feed by
     change id.
     """
+    # Repeated events (copies of a bronze version, re-delivered changes) share
+    # their whole sort key and amount, so they sit next to each other and never
+    # count as a revision; they are left in rather than removed by a shuffle.
     b = (
         bronze.where(F.col("order_id").isNotNull() & F.col("amount").isNotNull())
-        .select("order_id", "updated_at", "ingested_at", "amount")
-        .distinct()
         .select(
             "order_id",
             "amount",
@@ -260,8 +262,7 @@ def order_amount_revisions(bronze: DataFrame, updates: DataFrame) -> DataFrame:
         )
     )
     u = (
-        distinct_changes(updates)
-        .where(F.col("order_id").isNotNull() & F.col("amount").isNotNull() & (change_kind() == "update"))
+        updates.where(F.col("order_id").isNotNull() & F.col("amount").isNotNull() & (change_kind() == "update"))
         .select(
             "order_id",
             "amount",
