@@ -32,3 +32,29 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared folder, named for its purpose."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``total_cores`` executor cores.
+
+    Shuffle partitions aim at about ``target_partition_bytes`` of shuffled data
+    each (at least two waves of tasks), adaptive execution coalesces small
+    partitions and splits skewed ones at run time, and file splits stay near
+    one HDFS/object-store block so scan tasks fit executor memory.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+def apply_scale_settings(spark: SparkSession, input_bytes: int, total_cores: int) -> None:
+    """Set :func:`scale_settings` on a session (a scheduler calls this once per run)."""
+    for key, value in scale_settings(input_bytes, total_cores).items():
+        spark.conf.set(key, value)

@@ -31,3 +31,13 @@ def test_generation_ignores_partitioning(spark):
 def test_first_row_follows_the_recipe(spark):
     first = generate_orders(spark, CTX, n=1000, seed=42).where(F.col("order_id") == 1).first()
     assert (first.customer_id, str(first.order_date), str(first.amount), first.status) == (5, "2000-08-04", "840.21", "processing")
+
+
+def test_scale_settings_grow_with_input():
+    from orderlake.session import scale_settings
+
+    small = scale_settings(10 << 30, 8)
+    big = scale_settings(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 40
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
