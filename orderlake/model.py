@@ -9,7 +9,7 @@ schema; nothing is inferred.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -127,7 +127,7 @@ class RunContext:
     """
 
     run_ts: dt.datetime
-    as_of: dt.date = field(default=None)  # type: ignore[assignment]
+    as_of: dt.date | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "run_ts", _parse_instant(self.run_ts))

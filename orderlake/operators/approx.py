@@ -74,7 +74,7 @@ def sample_orders_by_status(silver: DataFrame, fraction: float = 0.01, seed: int
     )
 
 
-# Reference SQL (DuckDB dialect): the counts here are exact, so the heavy keys can be stated.
+# Expected-result SQL (DuckDB dialect): the counts here are exact, so the heavy keys can be stated.
 HEAVY_CUSTOMERS_SQL = """
 WITH c AS (SELECT customer_id, count(*) AS est_orders FROM orders_raw WHERE customer_id IS NOT NULL GROUP BY 1)
 SELECT * FROM c WHERE est_orders >= 0.01 * (SELECT sum(est_orders) FROM c)

@@ -73,7 +73,7 @@ def curate_orders(bronze: DataFrame, ctx: RunContext) -> DataFrame:
     return silver.select(*SILVER_SCHEMA.fieldNames())
 
 
-# Reference SQL (DuckDB dialect) over orders_raw, run 2027-02-01 02:00:00 UTC, as_of 2027-02-01.
+# Expected-result SQL (DuckDB dialect) over orders_raw, run 2027-02-01 02:00:00 UTC, as_of 2027-02-01.
 CURATE_ORDERS_SQL = """
 SELECT *, CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month,
        CAST(quarter(order_date) AS INTEGER) AS order_quarter,

@@ -188,7 +188,7 @@ def weekday_hour_profile(silver: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the input table orders_raw, with the run
+# Expected-result SQL (DuckDB dialect) over the input table orders_raw, with the run
 # clock of the packaged jobs (run 2027-02-01 02:00:00 UTC, as_of 2027-02-01).
 CURATED_CTE = """
 WITH curated AS (

@@ -344,7 +344,7 @@ def current_customer_metrics(current: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over orders_raw and order_updates, written
+# Expected-result SQL (DuckDB dialect) over orders_raw and order_updates, written
 # independently of the Spark plans above: versions by row_number, the merge as
 # a window fold with "last non-null value".
 _FOLD = "lower(regexp_replace({c}, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g'))"

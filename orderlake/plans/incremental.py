@@ -132,7 +132,7 @@ def export_partitioned_silver(silver: DataFrame, path: str) -> DataFrame:
     return stored.groupBy(*MONTH_KEYS).agg(F.count(F.lit(1)).alias("row_count"), F.sum("amount").alias("total_amount"))
 
 
-# Reference SQL (DuckDB dialect) over orders_raw; the run instant is 2027-02-01 02:00:00 UTC.
+# Expected-result SQL (DuckDB dialect) over orders_raw; the run instant is 2027-02-01 02:00:00 UTC.
 INCREMENTAL_BRONZE_LOAD_SQL = "SELECT * FROM orders_raw"
 
 _GOLD = """

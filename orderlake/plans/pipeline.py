@@ -78,7 +78,7 @@ def bronze_preview_order(columns: list[str]) -> list:
     return [F.col(c).asc_nulls_last() for c in first + rest]
 
 
-# Reference SQL (DuckDB dialect) over orders_raw for the stored-layer jobs.
+# Expected-result SQL (DuckDB dialect) over orders_raw for the stored-layer jobs.
 NIGHTLY_ELT_RUN_SQL = """
 SELECT 'orders_raw' AS table_name, (SELECT count(*) FROM orders_raw) AS row_count
 UNION ALL SELECT 'orders_curated', (SELECT count(*) FROM orders_raw WHERE amount > 0 AND status IS NOT NULL)

@@ -118,7 +118,7 @@ def closed_days(result: DataFrame, progress: F.Column, allowed_lateness_days: in
     return result.where(closes <= progress)
 
 
-# Reference SQL (DuckDB dialect): the final results once the whole table has streamed in.
+# Expected-result SQL (DuckDB dialect): the final results once the whole table has streamed in.
 STREAMING_DAILY_REVENUE_SQL = """
 SELECT CAST(date_trunc('day', created_at AT TIME ZONE 'UTC') AS TIMESTAMP) AT TIME ZONE 'UTC' AS window_start, status,
        count(*) AS orders, sum(amount) AS total_amount

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB reference SQL over the same Parquet tables."""
+"""Compare a Spark result with DuckDB expected-result SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -68,12 +68,12 @@ def rows_of_duck(con, sql):
 def assert_same_rows(spark_rows, duck_rows, columns=None):
     a = sorted(spark_rows, key=_key)
     b = sorted(duck_rows, key=_key)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs expected {len(b)}"
     for i, (ra, rb) in enumerate(zip(a, b)):
         assert len(ra) == len(rb), f"column counts differ at row {i}"
         for j, (x, y) in enumerate(zip(ra, rb)):
             name = columns[j] if columns else j
-            assert _close(x, y), f"row {i} column {name}: spark {ra} vs reference {rb}"
+            assert _close(x, y), f"row {i} column {name}: spark {ra} vs expected {rb}"
 
 
 def assert_matches_sql(df, folder, sql):

@@ -20,7 +20,7 @@ NAMES = [
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_customer_reports_match_reference_sql(spark, sf_small, name):
+def test_customer_reports_match_expected_sql(spark, sf_small, name):
     df = getattr(jobs, f"run_{name}")(spark, sf_small)
     assert_matches_sql(df, sf_small, getattr(customers, f"{name.upper()}_SQL"))
 

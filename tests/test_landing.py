@@ -5,7 +5,7 @@ import pytest
 
 from orderlake import jobs
 from orderlake.sources import landing
-from tests import landing_reference as ref
+from tests import landing_rules as ref
 from tests.oracle import assert_same_rows, canon
 
 

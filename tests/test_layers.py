@@ -24,7 +24,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
-def test_layer_jobs_match_reference_sql(spark, sf_tiny, module, name):
+def test_layer_jobs_match_expected_sql(spark, sf_tiny, module, name):
     df = getattr(jobs, f"run_{name}")(spark, sf_tiny)
     assert_matches_sql(df, sf_tiny, getattr(module, f"{name.upper()}_SQL"))
 

@@ -27,7 +27,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
-def test_report_matches_reference_sql(spark, sf_small, module, name):
+def test_report_matches_expected_sql(spark, sf_small, module, name):
     df = getattr(jobs, f"run_{name}")(spark, sf_small)
     assert_matches_sql(df, sf_small, getattr(module, f"{name.upper()}_SQL"))
 

@@ -20,7 +20,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_sales_matches_reference_sql(spark, sf_small, name, sql):
+def test_sales_matches_expected_sql(spark, sf_small, name, sql):
     df = getattr(jobs, f"run_{name}")(spark, sf_small)
     assert_matches_sql(df, sf_small, sql)
 

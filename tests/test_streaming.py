@@ -29,7 +29,7 @@ def _stage(paths, upto):
 
 
 @pytest.mark.parametrize("name,module", [("streaming_daily_revenue", aggregates), ("streaming_quality_counters", aggregates)])
-def test_stream_aggregates_match_reference_sql(spark, sf_small, name, module):
+def test_stream_aggregates_match_expected_sql(spark, sf_small, name, module):
     df = getattr(jobs, f"run_{name}")(spark, sf_small)
     assert_matches_sql(df, sf_small, getattr(module, f"{name.upper()}_SQL"))
 

@@ -21,7 +21,7 @@ NAMES = [
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_version_jobs_match_reference_sql(spark, sf_small, name):
+def test_version_jobs_match_expected_sql(spark, sf_small, name):
     df = getattr(jobs, f"run_{name}")(spark, sf_small)
     assert_matches_sql(df, sf_small, getattr(versions, f"{name.upper()}_SQL"))
 
