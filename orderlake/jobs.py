@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.model import BRONZE, NIGHTLY_RUN, RunContext
+from orderlake.model import BRONZE, GOLD, NIGHTLY_RUN, SILVER, RunContext
 from orderlake.operators import approx, curate, customers, models, profiling, quality, sales, timeseries, versions
 from orderlake.plans import incremental, pipeline
 from orderlake.plans.layers import LayerStore, resolve_namespace
@@ -34,8 +34,10 @@ def _silver(spark: SparkSession, folder: str, ctx: RunContext) -> DataFrame:
 
 
 def run_curate_orders(spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
-    """Silver rows from bronze: positive amount and a status, plus derived columns."""
-    return _silver(spark, folder, ctx)
+    """Silver from bronze (positive amount and a status, plus derived columns), stored and read back."""
+    store = sandbox_store(spark, folder)
+    store.write(SILVER, _silver(spark, folder, ctx))
+    return store.read(SILVER)
 
 
 def run_monthly_sales(spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
@@ -44,8 +46,10 @@ def run_monthly_sales(spark: SparkSession, folder: str, ctx: RunContext = NIGHTL
 
 
 def run_gold_orders(spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
-    """The gold layer's rows over silver."""
-    return sales.gold_orders(_silver(spark, folder, ctx), ctx)
+    """The gold layer over silver, stored (replacing earlier contents) and read back."""
+    store = sandbox_store(spark, folder)
+    store.write(GOLD, sales.gold_orders(_silver(spark, folder, ctx), ctx))
+    return store.read(GOLD)
 
 
 # --- sales reports ---------------------------------------------------------
@@ -362,15 +366,22 @@ def run_latest_order_version(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_merge_order_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the whole change feed into a current-orders table in place; set rejected changes aside."""
+    target = order_upserts.OrderUpserts(spark, fresh_dir(spark, "current-orders"))
+    target.initialize(read_orders(spark, folder))
+    return target.merge(read_updates(spark, folder))
+
+
+def _current_orders(spark: SparkSession, folder: str) -> DataFrame:
     return versions.merge_order_updates(read_orders(spark, folder), read_updates(spark, folder))
 
 
 def run_current_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return versions.current_monthly_sales(run_merge_order_updates(spark, folder))
+    return versions.current_monthly_sales(_current_orders(spark, folder))
 
 
 def run_current_customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return versions.current_customer_metrics(run_merge_order_updates(spark, folder))
+    return versions.current_customer_metrics(_current_orders(spark, folder))
 
 
 def run_rejected_order_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -405,7 +416,10 @@ def run_update_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ingest_landing_json(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.ingest_landing_json(read_landing(spark, folder))
+    """Append the good landing lines to a bronze folder (bad lines to quarantine); return what was appended."""
+    job = landing_to_bronze.LandingToBronze(spark, fresh_dir(spark, "landing-bronze"))
+    job.apply_batch(read_landing(spark, folder), 0)
+    return job.bronze()
 
 
 def run_landing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -479,7 +493,7 @@ def run_customer_segments_kmeans(spark: SparkSession, folder: str, k: int = 4, c
 
 
 def run_cancellation_propensity(spark: SparkSession, folder: str) -> DataFrame:
-    return models.cancellation_propensity(run_merge_order_updates(spark, folder))
+    return models.cancellation_propensity(_current_orders(spark, folder))
 
 
 def run_monthly_revenue_forecast(spark: SparkSession, folder: str, horizon: int = 3) -> DataFrame:

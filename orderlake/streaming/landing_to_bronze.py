@@ -59,7 +59,7 @@ def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
 class LandingToBronze:
     """Bronze, quarantine and the file log below ``target``; checkpoint below ``checkpoint``."""
 
-    def __init__(self, spark: SparkSession, target: str, checkpoint: str) -> None:
+    def __init__(self, spark: SparkSession, target: str, checkpoint: str | None = None) -> None:
         self.spark = spark
         self.target = target.rstrip("/")
         self.checkpoint = checkpoint
@@ -100,6 +100,8 @@ class LandingToBronze:
             classified.unpersist()
 
     def start(self, source: DataFrame, available_now: bool = True) -> StreamingQuery:
+        if self.checkpoint is None:
+            raise ValueError("a stream needs a checkpoint folder")
         writer = source.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()

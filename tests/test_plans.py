@@ -5,6 +5,9 @@ import re
 import pytest
 
 from orderlake import jobs
+from orderlake.model import NIGHTLY_RUN
+from orderlake.operators import curate, versions
+from orderlake.sources.tables import read_orders, read_updates
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +27,7 @@ def _shuffles(plan):
 
 
 def test_curation_is_narrow_and_pushes_filters(spark, sf_tiny, static_plans):
-    plan = _plan(jobs.run_curate_orders(spark, sf_tiny))
+    plan = _plan(curate.curate_orders(read_orders(spark, sf_tiny), NIGHTLY_RUN))
     assert "Exchange" not in plan
     assert "PushedFilters: [IsNotNull(amount), GreaterThan(amount,0.00), IsNotNull(status)]" in plan
 
@@ -50,7 +53,8 @@ def test_top_customers_per_month_limits_before_the_shuffle(spark, sf_tiny, stati
 def test_merge_shuffles_bronze_and_feed_once_each(spark, sf_tiny, static_plans):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        assert _shuffles(_plan(jobs.run_merge_order_updates(spark, sf_tiny))) == 2
+        merged = versions.merge_order_updates(read_orders(spark, sf_tiny), read_updates(spark, sf_tiny))
+        assert _shuffles(_plan(merged)) == 2
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
