@@ -456,6 +456,13 @@ def run_streaming_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return job.read()
 
 
+def run_closed_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The days of the streaming daily revenue that have closed, each emitted once."""
+    job = aggregates.daily_revenue(spark, fresh_dir(spark, "daily-revenue"), fresh_dir(spark, "daily-revenue-checkpoint"))
+    job.start(aggregates.daily_revenue_updates(aggregates.bronze_stream(spark, folder))).awaitTermination()
+    return job.closed()
+
+
 def run_streaming_quality_counters(spark: SparkSession, folder: str) -> DataFrame:
     job = aggregates.quality_counters(spark, fresh_dir(spark, "load-counters"), fresh_dir(spark, "load-counters-checkpoint"))
     job.start(aggregates.quality_counter_updates(aggregates.bronze_stream(spark, folder))).awaitTermination()

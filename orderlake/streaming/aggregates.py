@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.columns import is_allowed_status, utc_midnight
 from orderlake.model import BRONZE_SCHEMA, MONEY_SUM
-from orderlake.streaming.sinks import VersionedTable
+from orderlake.streaming.sinks import VersionedTable, read_batches, write_batch
 
 DAILY_REVENUE_SCHEMA = T.StructType(
     [
@@ -64,7 +64,9 @@ def daily_revenue_updates(rows: DataFrame, allowed_lateness_days: int = 2) -> Da
         (F.col("amount") > 0) & F.col("status").isNotNull() & F.col("created_at").isNotNull() & on_time
     )
     return counted.groupBy(utc_midnight("created_at").alias("window_start"), "status").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("amount").cast(MONEY_SUM).alias("total_amount")
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("amount").cast(MONEY_SUM).alias("total_amount"),
+        F.max("ingested_at").alias("last_ingested_at"),
     )
 
 
@@ -100,22 +102,66 @@ class RunningAggregate:
         return self.table.read()
 
 
-def daily_revenue(spark: SparkSession, target: str, checkpoint: str) -> RunningAggregate:
-    return RunningAggregate(spark, target, checkpoint, DAILY_REVENUE_SCHEMA, ["window_start", "status"])
+class DailyRevenue(RunningAggregate):
+    """Daily revenue kept current, plus each day's final figures emitted once the day has closed.
 
+    Arrival progress is the latest ``ingested_at`` seen so far, kept in a
+    one-row-per-batch log.  A day closes when progress passes the day's end
+    plus the allowed lateness; the batch that moves progress past that point
+    appends the day's totals to the closed output, once.
+    """
 
-def quality_counters(spark: SparkSession, target: str, checkpoint: str) -> RunningAggregate:
-    return RunningAggregate(spark, target, checkpoint, QUALITY_COUNTERS_SCHEMA, ["load_id"])
+    def __init__(self, spark: SparkSession, target: str, checkpoint: str, allowed_lateness_days: int = 2) -> None:
+        super().__init__(spark, f"{target}/totals", checkpoint, DAILY_REVENUE_SCHEMA, ["window_start", "status"])
+        self.progress_path = f"{target}/progress"
+        self.closed_path = f"{target}/closed"
+        self.allowed_lateness_days = allowed_lateness_days
+
+    def _progress_before(self, batch_id: int):
+        log = read_batches(self.spark, self.progress_path, PROGRESS_SCHEMA, before=batch_id)
+        return log.agg(F.max("progress")).first()[0]
+
+    def apply_batch(self, updates: DataFrame, batch_id: int) -> None:
+        updates = updates.persist()
+        try:
+            self.table.upsert(updates.select(*DAILY_REVENUE_SCHEMA.fieldNames()), batch_id)
+            before = self._progress_before(batch_id)
+            seen = updates.agg(F.max("last_ingested_at")).first()[0]
+            now = max(v for v in (before, seen) if v is not None) if (before or seen) else None
+            write_batch(self.spark.createDataFrame([(now,)], PROGRESS_SCHEMA), self.progress_path, batch_id)
+            if now is None:
+                return
+            closes = F.col("window_start") + F.make_dt_interval(F.lit(self.allowed_lateness_days + 1))
+            newly = closes <= F.lit(now)
+            if before is not None:
+                newly = newly & (closes > F.lit(before))
+            write_batch(self.table.read().where(newly), self.closed_path, batch_id)
+        finally:
+            updates.unpersist()
+
+    def start(self, aggregated: DataFrame, available_now: bool = True) -> StreamingQuery:
+        writer = (
+            aggregated.writeStream.outputMode("update")
+            .foreachBatch(self.apply_batch)
+            .option("checkpointLocation", self.checkpoint)
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        return writer.start()
 
+    def closed(self) -> DataFrame:
+        """Days whose figures can no longer change, each emitted once."""
+        return read_batches(self.spark, self.closed_path, DAILY_REVENUE_SCHEMA)
 
-def closed_days(result: DataFrame, progress: F.Column, allowed_lateness_days: int = 2) -> DataFrame:
-    """Rows of the daily revenue result that can no longer change once arrivals reach ``progress``.
 
-    A day's window closes when the newest arrival time passes the end of the
-    day plus the allowed lateness: no later row can still count for it.
-    """
-    closes = F.col("window_start") + F.make_dt_interval(F.lit(allowed_lateness_days + 1))
-    return result.where(closes <= progress)
+PROGRESS_SCHEMA = T.StructType([T.StructField("progress", T.TimestampType())])
+
+
+def daily_revenue(spark: SparkSession, target: str, checkpoint: str) -> DailyRevenue:
+    return DailyRevenue(spark, target, checkpoint)
+
+
+def quality_counters(spark: SparkSession, target: str, checkpoint: str) -> RunningAggregate:
+    return RunningAggregate(spark, target, checkpoint, QUALITY_COUNTERS_SCHEMA, ["load_id"])
 
 
 # Expected-result SQL (DuckDB dialect): the final results once the whole table has streamed in.
@@ -133,3 +179,14 @@ SELECT load_id, count(*) AS rows, count(*) FILTER (WHERE amount < 0) AS negative
        count(*) FILTER (WHERE amount IS NULL) AS null_amounts, count(*) FILTER (WHERE status IS NULL) AS null_statuses
 FROM orders_raw GROUP BY load_id
 """
+
+CLOSED_DAILY_REVENUE_SQL = """
+WITH counted AS (
+  SELECT * FROM orders_raw
+  WHERE amount > 0 AND status IS NOT NULL AND created_at IS NOT NULL AND ingested_at <= created_at + INTERVAL 2 DAY)
+, days AS (
+  SELECT CAST(date_trunc('day', created_at AT TIME ZONE 'UTC') AS TIMESTAMP) AT TIME ZONE 'UTC' AS window_start, status,
+         count(*) AS orders, sum(amount) AS total_amount
+  FROM counted GROUP BY 1, 2)
+SELECT * FROM days WHERE window_start + INTERVAL 3 DAY <= (SELECT max(ingested_at) FROM counted)
+"""

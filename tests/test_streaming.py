@@ -81,3 +81,24 @@ def test_quality_counters_survive_restarts(spark, data_root):
         _stage(paths, upto)
         job.start(aggregates.quality_counter_updates(aggregates.bronze_stream(spark, inbox, 1))).awaitTermination()
     assert_matches_sql(job.read(), folder, aggregates.STREAMING_QUALITY_COUNTERS_SQL)
+
+
+def test_daily_revenue_emits_each_closed_day_once(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    inbox = tempfile.mkdtemp(prefix="loads-")
+    paths = _split(f"{folder}/orders_raw.parquet", inbox, "orders_raw", "ingested_at", 4)
+    job = aggregates.daily_revenue(spark, tempfile.mkdtemp(), tempfile.mkdtemp())
+    for upto in (1, 3, 4):
+        _stage(paths, upto)
+        job.start(aggregates.daily_revenue_updates(aggregates.bronze_stream(spark, inbox, 1))).awaitTermination()
+    assert_matches_sql(job.read(), folder, aggregates.STREAMING_DAILY_REVENUE_SQL)
+    closed = job.closed().collect()
+    keys = [(r.window_start, r.status) for r in closed]
+    assert len(keys) == len(set(keys)) and len(keys) > 0
+    final = {(r.window_start, r.status): (r.orders, r.total_amount) for r in job.read().collect()}
+    # Rows arrive in load order here, so a closed day's figures are already final.
+    assert all(final[(r.window_start, r.status)] == (r.orders, r.total_amount) for r in closed)
+
+
+def test_closed_days_match_expected_sql(spark, sf_small):
+    assert_matches_sql(jobs.run_closed_daily_revenue(spark, sf_small), sf_small, aggregates.CLOSED_DAILY_REVENUE_SQL)
