@@ -102,3 +102,19 @@ def test_daily_revenue_emits_each_closed_day_once(spark, data_root):
 
 def test_closed_days_match_expected_sql(spark, sf_small):
     assert_matches_sql(jobs.run_closed_daily_revenue(spark, sf_small), sf_small, aggregates.CLOSED_DAILY_REVENUE_SQL)
+
+
+def test_in_place_merge_sets_aside_rejected_changes(spark, sf_small):
+    import duckdb
+
+    job = order_upserts.OrderUpserts(spark, tempfile.mkdtemp())
+    job.initialize(read_orders(spark, sf_small))
+    from orderlake.sources.tables import read_updates
+
+    job.merge(read_updates(spark, sf_small))
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW orders_raw AS SELECT * FROM '{sf_small}/orders_raw.parquet'")
+    con.execute(f"CREATE VIEW order_updates AS SELECT * FROM '{sf_small}/order_updates.parquet'")
+    expected = {(r[0], r[-1]) for r in con.sql(versions.REJECTED_ORDER_CHANGES_SQL).fetchall()}
+    got = {(r.change_id, r.reason) for r in job.rejected().collect()}
+    assert got == expected and got
