@@ -61,7 +61,8 @@ def nightly_elt_run(store: LayerStore, bronze_source: DataFrame, ctx: RunContext
         silver=silver,
         gold=gold,
         report=quality_report(silver, gold),
-        counts=store.row_counts(),
+        # Each count was taken from the committed version table right after its write.
+        counts=store.spark.createDataFrame(list(written.items()), "table_name string, row_count long"),
         written=written,
     )
 
