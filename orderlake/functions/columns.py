@@ -76,20 +76,45 @@ def as_of_date(ctx: RunContext) -> Column:
     return F.lit(ctx.as_of_text).cast("date")
 
 
-def utc_wallclock(c: str | Column) -> Column:
-    """The UTC wall-clock time of an instant, whatever the session time zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), col(c).cast("timestamp_ntz"))
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def _utc_day_and_micros(c: str | Column) -> tuple[Column, Column]:
+    """The UTC day number (since 1970-01-01) of an instant and the microseconds into that day.
+
+    Computed from epoch microseconds, so neither the session time zone nor a
+    daylight-saving change can shift it.
+    """
+    micros = F.unix_micros(col(c))
+    day = F.floor(micros / F.lit(_MICROS_PER_DAY))
+    return day, micros - day * F.lit(_MICROS_PER_DAY)
 
 
 def utc_date(c: str | Column) -> Column:
     """The UTC calendar date of an instant."""
-    return F.to_date(utc_wallclock(c))
+    day, _ = _utc_day_and_micros(c)
+    return F.date_from_unix_date(day.cast("int"))
+
+
+def utc_wallclock(c: str | Column) -> Column:
+    """The UTC wall-clock time of an instant, as a timestamp without time zone."""
+    day, into = _utc_day_and_micros(c)
+    date = F.date_from_unix_date(day.cast("int"))
+    seconds = (into % F.lit(60_000_000)).cast("decimal(16,0)") / F.lit(1_000_000)
+    return F.make_timestamp_ntz(
+        F.year(date),
+        F.month(date),
+        F.dayofmonth(date),
+        F.floor(into / F.lit(3_600_000_000)).cast("int"),
+        (F.floor(into / F.lit(60_000_000)) % 60).cast("int"),
+        seconds.cast("decimal(8,6)"),
+    )
 
 
 def utc_midnight(c: str | Column) -> Column:
     """The instant of UTC midnight starting the day of an instant."""
-    day = F.date_format(utc_date(c), "yyyy-MM-dd")
-    return F.concat(day, F.lit(" 00:00:00+00:00")).cast("timestamp")
+    day, _ = _utc_day_and_micros(c)
+    return F.timestamp_micros(day * F.lit(_MICROS_PER_DAY))
 
 
 def month_start(c: str | Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import run_timestamp
+from orderlake.functions.columns import run_timestamp, utc_date
 from orderlake.model import ALLOWED_STATUSES, BRONZE_SCHEMA, MONEY, RunContext
 
 CUSTOMERS = 100
@@ -44,9 +44,7 @@ def generate_orders(spark: SparkSession, ctx: RunContext, n: int = 1000, seed: i
     return rows.select(
         "order_id",
         "customer_id",
-        F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("created_at").cast("timestamp_ntz"))).alias(
-            "order_date"
-        ),
+        utc_date("created_at").alias("order_date"),
         "amount",
         "status",
         "created_at",
