@@ -18,6 +18,7 @@ from orderlake.operators.curate import curate_orders
 from orderlake.operators.quality import quality_report
 from orderlake.operators.sales import gold_orders
 from orderlake.plans.layers import LayerStore
+from orderlake.sources.generator import generate_orders
 
 
 class LayerSchemaMismatch(RuntimeError):
@@ -48,8 +49,13 @@ def assert_layer_schemas(store: LayerStore) -> None:
         )
 
 
-def nightly_elt_run(store: LayerStore, bronze_source: DataFrame, ctx: RunContext) -> RunResult:
-    """Full refresh: store bronze, curate silver from it, aggregate gold from silver, then check."""
+def nightly_elt_run(store: LayerStore, bronze_source: DataFrame | None, ctx: RunContext) -> RunResult:
+    """Full refresh: store bronze, curate silver from it, aggregate gold from silver, then check.
+
+    Without a source, bronze is a generated batch of sample orders for the run.
+    """
+    if bronze_source is None:
+        bronze_source = generate_orders(store.spark, ctx)
     store.ensure()
     written = {BRONZE: store.write(BRONZE, bronze_source)}
     written[SILVER] = store.write(SILVER, curate_orders(store.read(BRONZE), ctx))

@@ -102,3 +102,11 @@ def test_incremental_bronze_rerun_adds_nothing(spark, sf_tiny):
     loader.load(orders)
     assert loader.read().count() == orders.count()
     assert loader.last_committed() == loads[-1]
+
+
+def test_nightly_run_without_source_uses_generated_orders(spark, sf_tiny):
+    store = _store(spark, sf_tiny, prefix="generated_")
+    result = pipeline.nightly_elt_run(store, None, RunContext.at("2001-08-01 02:00:00"))
+    counts = {r.table_name: r.row_count for r in result.counts.collect()}
+    assert counts[BRONZE] == counts[SILVER] == 1000
+    assert [r.result for r in result.report.collect()] == ["PASS", "PASS", "PASS"]
