@@ -118,6 +118,10 @@ def run_customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame
     return customers.customer_cohort_retention(_silver(spark, folder, NIGHTLY_RUN))
 
 
+def run_customer_cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_cohort_revenue(_silver(spark, folder, NIGHTLY_RUN))
+
+
 def run_new_vs_returning_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return customers.new_vs_returning_by_month(_silver(spark, folder, NIGHTLY_RUN))
 

@@ -16,6 +16,7 @@ NAMES = [
     "customer_tenure_distribution",
     "recent_orders_by_customer",
     "customer_revenue_concentration",
+    "customer_cohort_revenue",
 ]
 
 
