@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: curation, aggregates, reports, versions, sketches and models."""

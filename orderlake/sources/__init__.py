@@ -1,0 +1 @@
+"""Input readers, landing-folder parsing and the sample order generator."""
