@@ -118,3 +118,56 @@ def test_in_place_merge_sets_aside_rejected_changes(spark, sf_small):
     expected = {(r[0], r[-1]) for r in con.sql(versions.REJECTED_ORDER_CHANGES_SQL).fetchall()}
     got = {(r.change_id, r.reason) for r in job.rejected().collect()}
     assert got == expected and got
+
+
+def test_landing_stream_recovers_from_a_crash_inside_a_batch(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    inbox = tempfile.mkdtemp(prefix="inbox-")
+    _stage(_split(f"{folder}/order_landing.parquet", inbox, "order_landing", "received_at", 4), 4)
+    job = landing_to_bronze.LandingToBronze(spark, tempfile.mkdtemp(), tempfile.mkdtemp())
+    real_apply = job.apply_batch
+    crashed = []
+
+    def crash_once(batch, batch_id):
+        # Simulated failure: batch 2 dies after its bronze rows are written, before the rest.
+        if batch_id == 2 and not crashed:
+            crashed.append(batch_id)
+            from orderlake.streaming.sinks import write_batch
+            from orderlake.sources.landing import classify_lines, first_deliveries, good_rows
+
+            write_batch(good_rows(classify_lines(first_deliveries(batch))), job.bronze_path, batch_id)
+            raise RuntimeError("simulated executor loss")
+        real_apply(batch, batch_id)
+
+    job.apply_batch = crash_once
+    query = job.start(landing_to_bronze.landing_stream(spark, inbox, max_files_per_trigger=1))
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    assert crashed == [2]
+    job.start(landing_to_bronze.landing_stream(spark, inbox, max_files_per_trigger=1)).awaitTermination()
+    expected = rows_of_spark(jobs.run_ingest_landing_json(spark, folder))
+    assert_same_rows(rows_of_spark(job.bronze()), expected)
+
+
+def test_order_upserts_recover_from_a_crash_between_writes(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    inbox = tempfile.mkdtemp(prefix="feed-")
+    _stage(_split(f"{folder}/order_updates.parquet", inbox, "order_updates", "changed_at", 3), 3)
+    job = order_upserts.OrderUpserts(spark, tempfile.mkdtemp(), tempfile.mkdtemp())
+    job.initialize(read_orders(spark, folder))
+    real_refresh = job._refresh_current
+    crashed = []
+
+    def crash_once(buckets):
+        # Simulated failure: the first batch's change summary is written, its current table is not.
+        if not crashed:
+            crashed.append(True)
+            raise RuntimeError("simulated executor loss")
+        return real_refresh(buckets)
+
+    job._refresh_current = crash_once
+    with pytest.raises(Exception):
+        job.start(order_upserts.updates_stream(spark, inbox, max_files_per_trigger=1)).awaitTermination()
+    assert crashed == [True]
+    job.start(order_upserts.updates_stream(spark, inbox, max_files_per_trigger=1)).awaitTermination()
+    assert_matches_sql(job.current(), folder, versions.MERGE_ORDER_UPDATES_SQL)
