@@ -110,3 +110,39 @@ def test_nightly_run_without_source_uses_generated_orders(spark, sf_tiny):
     counts = {r.table_name: r.row_count for r in result.counts.collect()}
     assert counts[BRONZE] == counts[SILVER] == 1000
     assert [r.result for r in result.report.collect()] == ["PASS", "PASS", "PASS"]
+
+
+def test_incremental_gold_rewrites_only_touched_months(spark, sf_small):
+    import os
+
+    from orderlake.operators.curate import curate_orders
+    from orderlake.operators.sales import gold_orders
+
+    ctx = RunContext.at("2027-02-01 02:00:00")
+    orders = read_orders(spark, sf_small)
+    last = orders.agg(F.max("load_id")).first()[0]
+    gold = incremental.MonthlyGold(spark, fresh_dir(spark, "test-gold"))
+    gold.refresh(curate_orders(orders.where(F.col("load_id") < last), ctx), ctx)
+
+    def stamps():
+        out = {}
+        for root, _, files in os.walk(gold.path):
+            for f in files:
+                if f.endswith(".parquet"):
+                    out.setdefault(os.path.relpath(root, gold.path), []).append(os.stat(os.path.join(root, f)).st_mtime_ns)
+        return out
+
+    before = stamps()
+    silver = curate_orders(orders, ctx)
+    new_rows = silver.where(F.col("load_id") == last)
+    touched = {
+        f"order_year={r.order_year}/order_month={r.order_month}"
+        for r in incremental.touched_months(new_rows).collect()
+    }
+    gold.refresh(silver, ctx, months=incremental.touched_months(new_rows))
+    after = stamps()
+    assert touched and set(before) - touched
+    assert all(after[m] == before[m] for m in set(before) - touched)
+    assert all(after[m] != before.get(m) for m in touched)
+    full = sorted(repr(tuple(r)) for r in gold_orders(silver, ctx).collect())
+    assert sorted(repr(tuple(r)) for r in gold.read().collect()) == full
