@@ -39,9 +39,11 @@ QUALITY_COUNTERS_SCHEMA = T.StructType(
 )
 
 
-def bronze_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """orders_raw files of a folder as a stream, oldest file first."""
-    reader = spark.readStream.schema(BRONZE_SCHEMA).option("pathGlobFilter", "orders_raw*.parquet")
+def bronze_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, files: str = "orders_raw*.parquet"
+) -> DataFrame:
+    """orders_raw files of a folder as a stream, oldest file first. ``files`` is the file-name pattern to pick up."""
+    reader = spark.readStream.schema(BRONZE_SCHEMA).option("pathGlobFilter", files)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

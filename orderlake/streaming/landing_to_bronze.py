@@ -48,9 +48,11 @@ FILES_SCHEMA = T.StructType(
 )
 
 
-def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """order_landing files of a folder as a stream, oldest file first."""
-    reader = spark.readStream.schema(LANDING_SCHEMA).option("pathGlobFilter", "order_landing*.parquet")
+def landing_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, files: str = "order_landing*.parquet"
+) -> DataFrame:
+    """order_landing files of a folder as a stream, oldest file first. ``files`` is the file-name pattern to pick up."""
+    reader = spark.readStream.schema(LANDING_SCHEMA).option("pathGlobFilter", files)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
