@@ -430,6 +430,10 @@ def run_landing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return landing.landing_quarantine(read_landing(spark, folder))
 
 
+def run_landing_arrival_delay_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.landing_arrival_delay_by_day(read_landing(spark, folder))
+
+
 def run_landing_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     return landing.landing_redeliveries(read_landing(spark, folder))
 

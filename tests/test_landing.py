@@ -112,3 +112,26 @@ def test_made_up_edge_lines(spark):
     assert str(first.created_at) == "2025-03-04 08:00:00"
     for f, n, p in lines:
         assert ref.classify(p)[0] == got[n]
+
+
+def test_arrival_delay_by_day(spark, folder):
+    import datetime as dt
+
+    per_day = defaultdict(list)
+    for file_name, line_no, received_at, payload in ref.first_deliveries(_landing_rows(folder)):
+        reason, fields = ref.classify(payload)
+        if reason is None:
+            day = received_at.astimezone(dt.timezone.utc).date()
+            created = fields["created_at"]
+            delay = None
+            if created is not None:
+                delay = (received_at.astimezone(dt.timezone.utc).replace(tzinfo=None) - created).total_seconds() / 3600
+            per_day[day].append(delay)
+    expected = []
+    for day, delays in per_day.items():
+        known = [d for d in delays if d is not None]
+        expected.append(
+            (day, len(delays), sum(known) / len(known) if known else None, max(known) if known else None, sum(d > 24 for d in known))
+        )
+    got = jobs.run_landing_arrival_delay_by_day(spark, folder).collect()
+    assert_same_rows([tuple(canon(v) for v in r) for r in got], [tuple(canon(v) for v in r) for r in expected])
