@@ -354,6 +354,19 @@ def run_backfill_gold_months(
     return incremental.backfill_gold_months(gold, _silver(spark, folder, ctx), ctx, from_month, to_month)
 
 
+def run_gold_month_changes(spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
+    """What the latest load changed in gold: stored gold before it, refreshed after it, compared per group."""
+    orders = read_orders(spark, folder)
+    _, hi = _load_bounds(orders)
+    gold = incremental.MonthlyGold(spark, fresh_dir(spark, "gold-monthly"))
+    gold.refresh(curate.curate_orders(orders.where(F.col("load_id") < hi), ctx), ctx)
+    snapshot = fresh_dir(spark, "gold-before")
+    gold.read().write.parquet(snapshot)
+    silver = curate.curate_orders(orders, ctx)
+    gold.refresh(silver, ctx, months=incremental.touched_months(silver.where(F.col("load_id") == hi)))
+    return quality.gold_changes(spark.read.parquet(snapshot), gold.read())
+
+
 def run_partitioned_silver_export(spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
     return incremental.export_partitioned_silver(_silver(spark, folder, ctx), fresh_dir(spark, "silver-export"))
 

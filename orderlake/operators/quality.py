@@ -137,6 +137,34 @@ def gold_reconciliation_by_group(silver: DataFrame, gold: DataFrame) -> DataFram
     return both.withColumn("matches", matches)
 
 
+def gold_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per (year, month, status) in either gold version: counts and totals before and after, and whether they moved.
+
+    Like the reconciliation, both versions are tagged and aggregated together,
+    which matches equal keys (nulls included) without a join.
+    """
+    keys = ["order_year", "order_month", "status"]
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        other = "after" if tag == "before" else "before"
+        return df.select(
+            *keys,
+            F.col("order_count").alias(f"{tag}_count"),
+            F.col("total_amount").cast(MONEY_SUM).alias(f"{tag}_amount"),
+            F.lit(None).cast("long").alias(f"{other}_count"),
+            F.lit(None).cast(MONEY_SUM).alias(f"{other}_amount"),
+        )
+
+    both = side(before, "before").unionByName(side(after, "after")).groupBy(*keys).agg(
+        F.coalesce(F.sum("before_count"), F.lit(0)).alias("before_count"),
+        F.coalesce(F.sum("after_count"), F.lit(0)).alias("after_count"),
+        money_sum("before_amount").alias("before_amount"),
+        money_sum("after_amount").alias("after_amount"),
+    )
+    changed = (F.col("before_count") != F.col("after_count")) | (F.col("before_amount") != F.col("after_amount"))
+    return both.withColumn("changed", changed)
+
+
 def layer_row_counts(layers: dict[str, DataFrame]) -> DataFrame:
     """One (table_name, row_count) row per layer, in the given order."""
     counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
@@ -203,3 +231,16 @@ SELECT 'orders_raw' AS table_name, (SELECT count(*) FROM orders_raw) AS row_coun
 UNION ALL SELECT 'orders_curated', (SELECT count(*) FROM curated)
 UNION ALL SELECT 'orders_agg', (SELECT count(*) FROM (SELECT DISTINCT year(order_date), month(order_date), status FROM curated))
 """
+
+GOLD_MONTH_CHANGES_SQL = _CURATED + """
+, before AS (SELECT year(order_date) AS y, month(order_date) AS m, status, count(order_id) AS c, sum(amount) AS a
+             FROM curated WHERE load_id < (SELECT max(load_id) FROM orders_raw) GROUP BY ALL)
+, after AS (SELECT year(order_date) AS y, month(order_date) AS m, status, count(order_id) AS c, sum(amount) AS a
+            FROM curated GROUP BY ALL)
+SELECT CAST(coalesce(b.y, f.y) AS INTEGER) AS order_year, CAST(coalesce(b.m, f.m) AS INTEGER) AS order_month,
+       coalesce(b.status, f.status) AS status, coalesce(b.c, 0) AS before_count, coalesce(f.c, 0) AS after_count,
+       coalesce(b.a, 0)::DECIMAL(20,2) AS before_amount, coalesce(f.a, 0)::DECIMAL(20,2) AS after_amount,
+       coalesce(b.c, 0) <> coalesce(f.c, 0) OR coalesce(b.a, 0) <> coalesce(f.a, 0) AS changed
+FROM before b FULL OUTER JOIN after f
+  ON b.y IS NOT DISTINCT FROM f.y AND b.m IS NOT DISTINCT FROM f.m AND b.status IS NOT DISTINCT FROM f.status
+"""

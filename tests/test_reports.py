@@ -15,6 +15,7 @@ CASES = [
     (quality, "quality_report"),
     (quality, "silver_drop_reasons"),
     (quality, "gold_reconciliation_by_group"),
+    (quality, "gold_month_changes"),
     (profiling, "bronze_column_profile"),
     (profiling, "status_value_audit"),
     (profiling, "duplicate_order_report"),
