@@ -114,3 +114,15 @@ def test_empty_status_is_kept_and_counted(spark, bronze):
     silver = curate_orders(blank, CTX)
     assert silver.count() == 1
     assert quality.check_status_domain(silver).first().details == "Found 1 invalid statuses"
+
+
+def test_drop_reasons_account_for_every_bronze_row(spark, sf_small):
+    from orderlake.sources.tables import read_orders
+
+    bronze = read_orders(spark, sf_small)
+    reasons = {r.outcome: (r.rows, r.amount) for r in quality.silver_drop_reasons(bronze).collect()}
+    assert sum(n for n, _ in reasons.values()) == bronze.count()
+    silver = curate_orders(bronze, CTX)
+    assert reasons["kept"][0] == silver.count()
+    assert reasons["kept"][1] == silver.agg(F.sum("amount")).first()[0]
+    assert reasons["null_amount"][1] == Decimal("0.00")
