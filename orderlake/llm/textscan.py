@@ -126,25 +126,40 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``width`` words, in text order, and each text's first one (plus the end).
-
-    A text with fewer words has one shingle, its whole word sequence; one without words has none.
-    """
+def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in text order, ASCII case folded, and each text's first one (plus the end)."""
     data, offsets = text_bytes(column)
     starts, ends, first = words(data, offsets)
-    hashed = span_hashes(data, starts, ends)
+    return span_hashes(data, starts, ends), first
+
+
+def runs(first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of ``width`` words: first word, words left in the text, and each text's first run (plus the end).
+
+    A text with fewer words has one run, its whole word sequence; one without words has none.
+    """
     counts = np.diff(first)
     made = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
     bounds = np.zeros(len(made) + 1, np.int64)
     np.cumsum(made, out=bounds[1:])
     at = np.arange(bounds[-1]) + np.repeat(first[:-1] - bounds[:-1], made)
-    left = np.repeat(first[1:], made) - at
+    return at, np.repeat(first[1:], made) - at, bounds
+
+
+def run_hashes(hashed: np.ndarray, at: np.ndarray, left: np.ndarray, width: int) -> np.ndarray:
+    """One hash for each run of words."""
     padded = np.concatenate([hashed, np.zeros(width, np.uint64)])
     out = np.zeros(len(at), np.uint64)
     for k in range(width):
         out = out * _BASE + np.where(left > k, padded[at + k], np.uint64(k + 1))
-    return mix(out), bounds
+    return mix(out)
+
+
+def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``width`` words, in text order, and each text's first one (plus the end)."""
+    hashed, first = hashed_words(column)
+    at, left, bounds = runs(first, width)
+    return run_hashes(hashed, at, left, width), bounds
 
 
 def distinct_sets(hashes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
