@@ -17,22 +17,26 @@ def _bit(column: str | Column) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(BITS))
 
 
-def keep_ids(wide: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """Rows of ``wide`` whose ``column`` is in ``ids``, with the other columns of ``ids`` added.
-
-    ``ids`` holds each value of ``column`` once; null matches nothing.
-    """
+def likely_ids(wide: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """All rows of ``wide`` whose ``column`` is in ``ids``, and a few others; null matches nothing."""
     masks = (
         ids.where(F.col(column).isNotNull())
         .select(_bit(column).alias("_bit"))
         .groupBy((F.col("_bit") / 64).cast("int").alias("_word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(_bit % 64 as int))")).alias("_mask"))
     )
-    near = (
+    return (
         wide.withColumn("_bit", _bit(column))
         .withColumn("_word", (F.col("_bit") / 64).cast("int"))
         .join(F.broadcast(masks), "_word")
         .where(F.expr("shiftright(_mask, cast(_bit % 64 as int)) & 1L = 1L"))
         .drop("_bit", "_word", "_mask")
     )
-    return near.join(ids, column)
+
+
+def keep_ids(wide: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """Rows of ``wide`` whose ``column`` is in ``ids``, with the other columns of ``ids`` added.
+
+    ``ids`` holds each value of ``column`` once; null matches nothing.
+    """
+    return likely_ids(wide, ids, column).join(ids, column)
