@@ -2,7 +2,7 @@
 
 The ids set bits in a table of fixed size, which is small enough to broadcast whatever the
 number of ids.  Rows whose bit is unset are dropped in the scan; the few that pass by chance
-fall to the exact join that follows.
+fall to whatever exact step follows.
 """
 
 from __future__ import annotations
@@ -17,11 +17,14 @@ def _bit(column: str | Column) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(BITS))
 
 
-def likely_ids(wide: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """All rows of ``wide`` whose ``column`` is in ``ids``, and a few others; null matches nothing."""
+def likely_ids(wide: DataFrame, ids: DataFrame, column: str | Column, named: str | None = None) -> DataFrame:
+    """All rows of ``wide`` whose ``column`` is in ``ids``, and a few others; null matches nothing.
+
+    ``named`` is the column of ``ids`` where it has another name.
+    """
     masks = (
-        ids.where(F.col(column).isNotNull())
-        .select(_bit(column).alias("_bit"))
+        ids.where(F.col(named or column).isNotNull())
+        .select(_bit(named or column).alias("_bit"))
         .groupBy((F.col("_bit") / 64).cast("int").alias("_word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(_bit % 64 as int))")).alias("_mask"))
     )
@@ -32,11 +35,3 @@ def likely_ids(wide: DataFrame, ids: DataFrame, column: str) -> DataFrame:
         .where(F.expr("shiftright(_mask, cast(_bit % 64 as int)) & 1L = 1L"))
         .drop("_bit", "_word", "_mask")
     )
-
-
-def keep_ids(wide: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """Rows of ``wide`` whose ``column`` is in ``ids``, with the other columns of ``ids`` added.
-
-    ``ids`` holds each value of ``column`` once; null matches nothing.
-    """
-    return likely_ids(wide, ids, column).join(ids, column)
