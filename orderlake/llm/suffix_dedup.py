@@ -121,6 +121,9 @@ def _compare_neighbours(keep_leads: bool):
                 state[0] = 3
             kept = np.flatnonzero(state)
             out = rows.take(pa.array(kept))
+            for name in ("lead", "digest"):  # only a bucket's ends are compared again
+                values = np.where(state[kept] >= 3, out.column(name).to_numpy(), 0)
+                out = out.set_column(out.schema.get_field_index(name), name, pa.array(values))
             return out.append_column("state", pa.array(state[kept].astype(np.int32))).append_column("part", pa.array(np.full(len(kept), part, np.int32)))
 
         for batch in batches:
