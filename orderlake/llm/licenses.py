@@ -19,6 +19,7 @@ from orderlake.llm.idfilter import likely_ids
 
 WIDTH = 5
 HASHES = 96
+FEW_NOTICES = 10_000
 
 #: Notices by which works name their license.
 NOTICES = {
@@ -53,13 +54,15 @@ def _bands(df: DataFrame) -> DataFrame:
 def find_licenses(documents: DataFrame, notices: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id``, ``license``, ``containment`` and ``word`` (where the best window begins) of each notice found.
 
-    ``notices`` (``license``, ``text``) is broadcast where Spark finds it small, and joined by
-    shuffles where not.
+    The runs of up to ``FEW_NOTICES`` ``notices`` (``license``, ``text``) are broadcast; those of
+    more are joined by a shuffle.
     """
     templates = notices.select("license", F.array_distinct(_grams("text")).alias("held")).where("held is not null")
     templates = templates.withColumn("span", F.expr("cast(power(2, ceil(log2(size(held)))) as int)"))
     bands = _bands(templates).withColumnRenamed("held", "notice")
     marks = bands.select("span", "gram").distinct()
+    if notices.count() <= FEW_NOTICES:
+        marks = F.broadcast(marks)
 
     texts = documents.select("doc_id", "text")
     placed = texts.select("doc_id", F.posexplode(_grams("text")).alias("at", "gram")).join(marks, "gram")

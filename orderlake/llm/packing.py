@@ -33,8 +33,26 @@ END_MARK = 1
 RANK_GROUP = 50_000
 
 
+_LETTER = np.zeros(256, bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+_LETTER_PAIR = np.zeros(256, bool)
+_LETTER_PAIR[0xC3:0xCB] = True
+_PUNCTUATION = np.zeros(256, bool)
+_PUNCTUATION[np.frombuffer(b"!#$%&()*+,-./:;<=>?@[]^_`{|}~", np.uint8)] = True
+
+
+def _before_punctuation(data: np.ndarray) -> np.ndarray:
+    """Places inside words where a Latin letter is followed by ASCII punctuation other than quotes."""
+    if len(data) < 3:
+        return np.zeros(0, np.int64)
+    letter = _LETTER[data]
+    pair = _LETTER_PAIR[data[:-1]] & (data[1:] >= 0x80) & ~((data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7)))
+    letter[1:] |= pair
+    return np.flatnonzero(letter[:-1] & _PUNCTUATION[data[1:]]) + 1
+
+
 class WordTokens:
-    """Token ids of whole texts from a tokenizer that never joins characters across white space.
+    """Token ids of whole texts from a tokenizer that folds case and splits letters from punctuation and white space.
 
     Each distinct word of a task is encoded once; texts are put together from their words' ids.
     """
@@ -62,7 +80,12 @@ class WordTokens:
         """Ids of all texts back to back, and each text's first one (plus the end)."""
         data, offsets = text_bytes(column)
         starts, ends, first = words(data, offsets)
-        distinct, where, word = np.unique(span_hashes(data, starts, ends, lower=False), return_index=True, return_inverse=True)
+        plain = b"<|" not in data.tobytes()  # such strings may be special tokens, which have one spelling
+        if plain:
+            cuts = _before_punctuation(data)
+            starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
+            first = np.searchsorted(starts, offsets)
+        distinct, where, word = np.unique(span_hashes(data, starts, ends, lower=plain), return_index=True, return_inverse=True)
         new = np.flatnonzero(~np.isin(distinct, self.known, assume_unique=True))
         if len(new):
             self._learn(distinct[new], [data[starts[i] : ends[i]].tobytes() for i in where[new].tolist()])
