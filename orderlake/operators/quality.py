@@ -128,8 +128,8 @@ def gold_reconciliation_by_group(silver: DataFrame, gold: DataFrame) -> DataFram
     both = s.unionByName(g).groupBy(*keys).agg(
         F.coalesce(F.sum("silver_count"), F.lit(0)).alias("silver_count"),
         F.coalesce(F.sum("gold_count"), F.lit(0)).alias("gold_count"),
-        money_sum("silver_amount").alias("silver_amount"),
-        money_sum("gold_amount").alias("gold_amount"),
+        money_sum("silver_amount").cast("decimal(20,2)").alias("silver_amount"),
+        money_sum("gold_amount").cast("decimal(20,2)").alias("gold_amount"),
     )
     matches = (F.abs(F.col("silver_amount") - F.col("gold_amount")) < TOLERANCE) & (
         F.col("silver_count") == F.col("gold_count")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,7 +47,9 @@ class IncrementalBronzeLoad:
     def last_committed(self) -> int | None:
         try:
             log = self.spark.read.schema("after_load_id long, up_to_load_id long, committed_at string").json(self.progress)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         row = log.agg(F.max("up_to_load_id").alias("last")).first()
         return None if row is None else row["last"]
