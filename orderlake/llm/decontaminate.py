@@ -71,9 +71,17 @@ class ItemIndex:
         for span, table in self.tables.items() if len(likely) else ():
             hits = likely[np.isin(grams[likely], self.marks[span])]
             starts = np.unique((hits[:, None] // span - np.arange(3)).ravel())
+            blocks: dict[int, np.ndarray] = {}
             for start in starts[starts >= 0].tolist():
-                window = np.unique(grams[start * span : (start + 3) * span])
-                for number in {n for value in _signature(window).tolist() for n in table.get(value, ())}:
+                # Windows overlap, so each block of ``span`` shingles is hashed once and kept for the next two.
+                blocks = {
+                    b: blocks[b] if b in blocks else _signature(grams[b * span : (b + 1) * span])
+                    for b in range(start, start + 3)
+                }
+                least = np.minimum.reduce(list(blocks.values()))
+                candidates = {n for value in least.tolist() for n in table.get(value, ())}
+                window = np.unique(grams[start * span : (start + 3) * span]) if candidates else None
+                for number in candidates:
                     item = self.items[number][1]
                     shared = int(np.isin(item, window, assume_unique=True).sum())
                     if 100 * shared >= percent * len(item):
