@@ -274,9 +274,11 @@ def _nightly(spark: SparkSession, folder: str, ctx: RunContext, environment: str
     return store, pipeline.nightly_elt_run(store, read_orders(spark, folder), ctx)
 
 
-def run_nightly_elt_run(spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
-    """Full nightly refresh of the default environment; returns each stored layer's row count."""
-    return _nightly(spark, folder, ctx)[1].counts
+def run_nightly_elt_run(
+    spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN, environment: str | None = None
+) -> DataFrame:
+    """Full nightly refresh of an environment, quality report included; returns each stored layer's row count."""
+    return _nightly(spark, folder, ctx, environment)[1].counts
 
 
 def run_layer_row_counts(spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
@@ -289,8 +291,10 @@ def run_layer_schema_check(spark: SparkSession, folder: str, ctx: RunContext = N
     return store.schema_check()
 
 
-def run_preview_layer(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    """The first n bronze rows by order id (nulls last), ties by update and load time."""
+def run_preview_layer(spark: SparkSession, folder: str, n: int = 5, layer: str = BRONZE) -> DataFrame:
+    """The first n bronze rows by order id (nulls last), ties by update and load time; of other layers, any n stored rows."""
+    if layer != BRONZE:
+        return pipeline.preview(_nightly(spark, folder, NIGHTLY_RUN)[0].read(layer), n)
     orders = read_orders(spark, folder)
     return pipeline.preview(orders, n, pipeline.bronze_preview_order(orders.columns))
 
@@ -524,5 +528,7 @@ def run_cancellation_propensity(spark: SparkSession, folder: str) -> DataFrame:
     return models.cancellation_propensity(_current_orders(spark, folder))
 
 
-def run_monthly_revenue_forecast(spark: SparkSession, folder: str, horizon: int = 3) -> DataFrame:
-    return models.monthly_revenue_forecast(_silver(spark, folder, NIGHTLY_RUN), horizon)
+def run_monthly_revenue_forecast(
+    spark: SparkSession, folder: str, horizon: int = 3, ctx: RunContext = NIGHTLY_RUN
+) -> DataFrame:
+    return models.monthly_revenue_forecast(_silver(spark, folder, ctx), ctx, horizon)

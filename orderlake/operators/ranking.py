@@ -3,7 +3,8 @@
 Spark's ``row_number`` over a window with no partition key moves every row to
 one task.  ``global_rank`` instead range-partitions the rows by the sort key,
 numbers them within each partition, and shifts each partition by the row
-count of the partitions before it.  The only thing that travels to a single
+count of the partitions before it.  The numbered rows are written once, so
+sizes and ranks come from the same partitions.  The only thing that travels to a single
 task is one count per partition, which is broadcast back.
 """
 
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.session import materialized
+
 
 def global_rank(df: DataFrame, order: list[Column], partitions: int | None = None, name: str = "rank") -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` plus ``<name>_total`` = all rows.
@@ -28,6 +31,7 @@ def global_rank(df: DataFrame, order: list[Column], partitions: int | None = Non
     # monotonically_increasing_id puts the partition id in the upper 31 bits
     # and the row position within the partition in the lower 33.
     numbered = numbered.withColumn("_pos", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33))
+    numbered = materialized(numbered)
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

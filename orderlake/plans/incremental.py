@@ -22,7 +22,9 @@ MONTH_KEYS = ["order_year", "order_month"]
 
 
 def _overwrite_partitions(df: DataFrame, path: str, keys: list[str]) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+    # Rebalancing gathers each partition's rows into few files and splits the large ones.
+    placed = df.hint("rebalance", *[F.col(k) for k in keys])
+    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
 def _read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -83,7 +85,12 @@ class IncrementalBronzeLoad:
 
 
 class MonthlyGold:
-    """Gold stored by order month, so single months can be recomputed in place."""
+    """Gold stored by order month, so single months can be recomputed in place.
+
+    A write replaces the months it has rows for.  So that a month without
+    silver rows loses its old figures too, each month asked for also gets one
+    marker row without a report time, which readers leave out.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -99,10 +106,13 @@ class MonthlyGold:
             keys = months.select(*MONTH_KEYS).distinct()
             cond = [silver[k].eqNullSafe(keys[k]) for k in MONTH_KEYS]
             silver = silver.join(keys, cond, "left_semi")
-        _overwrite_partitions(gold_orders(silver, ctx), self.path, MONTH_KEYS)
+        rows = gold_orders(silver, ctx)
+        if months is not None:
+            rows = rows.unionByName(keys, allowMissingColumns=True)
+        _overwrite_partitions(rows, self.path, MONTH_KEYS)
 
     def read(self) -> DataFrame:
-        return _read_partitioned(self.spark, self.path, GOLD_SCHEMA)
+        return _read_partitioned(self.spark, self.path, GOLD_SCHEMA).where(F.col("report_timestamp").isNotNull())
 
 
 def touched_months(silver_rows: DataFrame) -> DataFrame:
@@ -120,9 +130,12 @@ def month_range_filter(from_month: dt.date, to_month: dt.date):
 def backfill_gold_months(gold: MonthlyGold, silver: DataFrame, ctx: RunContext, from_month: dt.date, to_month: dt.date) -> DataFrame:
     """Recompute the gold months in range from silver, replace them, and return them as stored."""
     in_range = month_range_filter(from_month, to_month)
-    gold.refresh(silver.where(in_range), ctx)
     lo = from_month.year * 12 + from_month.month
     hi = to_month.year * 12 + to_month.month
+    months = gold.spark.range(lo - 1, hi).select(
+        F.floor(F.col("id") / 12).cast("int").alias("order_year"), (F.col("id") % 12 + 1).cast("int").alias("order_month")
+    )
+    gold.refresh(silver.where(in_range), ctx, months)
     index = F.col("order_year") * 12 + F.col("order_month")
     return gold.read().where((index >= lo) & (index <= hi))
 

@@ -131,6 +131,21 @@ class LayerStore:
         """The layer's current contents."""
         return self.spark.table(self.view_name(layer))
 
+    @property
+    def _reports_path(self) -> str:
+        return f"{self.root}/{self.schema}-quality-reports"
+
+    def save_report(self, report: DataFrame, run_ts: str) -> None:
+        """Add a run's quality report to the environment's history; a rerun replaces its own."""
+        stamped = report.withColumn("run_ts", F.lit(run_ts))
+        stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_ts").parquet(
+            self._reports_path
+        )
+
+    def reports(self) -> DataFrame:
+        """The quality reports of all runs, told apart by ``run_ts``."""
+        return self.spark.read.parquet(self._reports_path).withColumn("run_ts", F.col("run_ts").cast("timestamp"))
+
     def restore_previous(self, layer: str) -> int:
         """Point readers back at the version before the current one; return that version."""
         history = self.history(layer)
@@ -146,29 +161,17 @@ class LayerStore:
         return layer_row_counts({layer: self.read(layer) for layer in LAYERS})
 
     def schema_check(self) -> DataFrame:
-        """Each declared column of each layer against the stored one: position, types and whether they agree."""
+        """Each declared or stored column of each layer: position, both types and whether they agree."""
         rows = []
         for layer in LAYERS:
+            declared = LAYER_SCHEMAS[layer].fieldNames()
             stored = {f.name: (i, f.dataType) for i, f in enumerate(self.read(layer).schema.fields, start=1)}
             for pos, f in enumerate(LAYER_SCHEMAS[layer].fields, start=1):
                 actual = stored.get(f.name)
                 actual_type = actual[1].simpleString() if actual else None
                 ok = actual is not None and actual[0] == pos and actual[1] == f.dataType
                 rows.append((layer, f.name, pos, f.dataType.simpleString(), actual_type, ok))
+            extra = [(name, at) for name, at in stored.items() if name not in declared]
+            rows += [(layer, name, pos, None, kind.simpleString(), False) for name, (pos, kind) in extra]
         schema = "table_name string, column_name string, position int, expected_type string, actual_type string, ok boolean"
         return self.spark.createDataFrame(rows, schema)
-
-
-def ensure_layers(store: LayerStore) -> None:
-    """Create the namespace and any missing typed, empty layer; existing data stays."""
-    store.ensure()
-
-
-def write_layer(store: LayerStore, layer: str, df: DataFrame) -> int:
-    """Replace a layer's whole contents; return the rows written."""
-    return store.write(layer, df)
-
-
-def read_layer(store: LayerStore, layer: str) -> DataFrame:
-    """A layer's current contents."""
-    return store.read(layer)

@@ -2,7 +2,7 @@
 
 Each stage reads the layer the previous stage *stored*, as the nightly job
 does, so a stage can be rerun on its own after a failure.  Quality checks are
-advisory and returned, never raised; a schema mismatch of a stored layer,
+advisory: stored as the run's report, never raised; a schema mismatch of a stored layer,
 however, fails the run.
 """
 
@@ -62,11 +62,12 @@ def nightly_elt_run(store: LayerStore, bronze_source: DataFrame | None, ctx: Run
     written[GOLD] = store.write(GOLD, gold_orders(store.read(SILVER), ctx))
     assert_layer_schemas(store)
     silver, gold = store.read(SILVER), store.read(GOLD)
+    store.save_report(quality_report(silver, gold), ctx.run_ts_text)
     return RunResult(
         bronze=store.read(BRONZE),
         silver=silver,
         gold=gold,
-        report=quality_report(silver, gold),
+        report=store.reports().where(F.col("run_ts") == F.lit(ctx.run_ts)).drop("run_ts"),
         # Each count was taken from the committed version table right after its write.
         counts=store.spark.createDataFrame(list(written.items()), "table_name string, row_count long"),
         written=written,

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -34,6 +34,16 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """The rows written to the shared checkpoint folder, with the lineage cut.
+
+    For rows that several passes read: none of them computes the rows again,
+    and all see the same partitions.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Session settings sized for an input of ``input_bytes`` on ``total_cores`` executor cores.
 

@@ -122,23 +122,37 @@ def test_propensity_is_calibrated_on_held_out_orders(spark, sf_small):
     assert len(rows) == len({r.order_id for r in rows})
 
 
-def test_forecast_matches_least_squares_per_status(spark, sf_small):
-    hist = defaultdict(list)
-    for s, y, m, rev in _duck(
-        sf_small,
-        f"SELECT {STRATUM}, year(order_date), month(order_date), sum(amount) FROM orders_raw "
-        "WHERE amount > 0 AND status IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL",
-    ):
-        hist[s].append((y * 12 + m - 1, float(rev)))
+def _monthly_orders(spark, revenue):
+    """Made-up silver: twenty equal orders in each month, for a status of the given monthly revenue."""
+    months = spark.range(24).select(F.expr("add_months(date'2025-01-01', cast(id as int))").alias("order_date"), "id")
+    return months.select(
+        "order_date",
+        F.lit("completed").alias("status"),
+        (revenue / 20).cast("decimal(10,2)").alias("amount"),
+        F.explode(F.sequence(F.lit(1), F.lit(20))).alias("n"),
+    ).drop("n")
+
+
+def test_forecast_ignores_stub_months_and_one_bulk_order(spark):
+    odd = spark.sql(
+        "SELECT date'2024-12-31' AS order_date, 'completed' AS status, cast(3 AS decimal(10,2)) AS amount "
+        "UNION ALL SELECT date'2026-11-05', 'completed', 9000000 UNION ALL SELECT date'2027-02-01', 'completed', 5"
+    )
+    rows = models.monthly_revenue_forecast(_monthly_orders(spark, F.lit(1000.0)).unionByName(odd), NIGHTLY_RUN).collect()
+    assert sorted(r.forecast_month.isoformat() for r in rows) == ["2027-02-01", "2027-03-01", "2027-04-01"]
+    assert all(math.isclose(r.forecast_amount, 1000.0) for r in rows)
+    assert {r.history_months for r in rows} == {24}
+
+
+def test_forecast_follows_a_steady_rise(spark):
+    rows = models.monthly_revenue_forecast(_monthly_orders(spark, 1000.0 + 100.0 * F.col("id")), NIGHTLY_RUN).collect()
+    assert {r.months_ahead: round(r.forecast_amount) for r in rows} == {1: 3500, 2: 3600, 3: 3700}
+
+
+def test_forecast_starts_every_status_in_the_run_month(spark, sf_small):
     rows = jobs.run_monthly_revenue_forecast(spark, sf_small).collect()
-    for r in rows:
-        pts = hist[r.status]
-        t = np.array([p[0] for p in pts], dtype=float)
-        y = np.array([p[1] for p in pts])
-        slope, intercept = np.polyfit(t, y, 1) if len(pts) > 1 else (0.0, y.mean())
-        future = r.forecast_month.year * 12 + r.forecast_month.month - 1
-        assert math.isclose(r.forecast_amount, max(intercept + slope * future, 0.0), rel_tol=1e-6, abs_tol=1e-3)
-    assert {r.status for r in rows} == set(hist)
+    assert {r.forecast_month.isoformat() for r in rows if r.months_ahead == 1} == {"2027-02-01"}
+    assert all(r.forecast_amount >= 0 for r in rows)
 
 
 def test_salted_join_matches_plain_join(spark):

@@ -1,8 +1,12 @@
+import datetime as dt
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from orderlake import jobs
-from orderlake.model import BRONZE, GOLD, SILVER, RunContext
+from orderlake.model import BRONZE, GOLD, NIGHTLY_RUN, SILVER, RunContext
+from orderlake.operators import curate
 from orderlake.plans import incremental, pipeline
 from orderlake.plans.layers import LayerStore, UnknownEnvironment, resolve_namespace
 from orderlake.session import fresh_dir
@@ -146,3 +150,25 @@ def test_incremental_gold_rewrites_only_touched_months(spark, sf_small):
     assert all(after[m] != before.get(m) for m in touched)
     full = sorted(repr(tuple(r)) for r in gold_orders(silver, ctx).collect())
     assert sorted(repr(tuple(r)) for r in gold.read().collect()) == full
+
+
+def test_nightly_run_stores_its_quality_report(spark, sf_small):
+    store, result = jobs._nightly(spark, sf_small, NIGHTLY_RUN, "test")
+    assert result.report.count() == 3
+    assert store.reports().select("run_ts").distinct().count() == 1
+
+
+def test_schema_check_reports_an_extra_stored_column(spark, sf_small):
+    store = jobs.sandbox_store(spark, sf_small)
+    store.ensure()
+    spark.sql(f"CREATE OR REPLACE VIEW {store.view_name('orders_agg')} AS SELECT *, 1 AS surplus FROM {store._version_table('orders_agg', 1)}")
+    assert [r.column_name for r in store.schema_check().where("NOT ok").collect()] == ["surplus"]
+
+
+def test_months_without_silver_rows_leave_gold(spark, sf_small):
+    gold = incremental.MonthlyGold(spark, tempfile.mkdtemp())
+    silver = curate.curate_orders(read_orders(spark, sf_small), NIGHTLY_RUN)
+    gold.refresh(silver, NIGHTLY_RUN)
+    emptied = silver.where("NOT (order_year = 2025 AND order_month = 3)")
+    year = incremental.backfill_gold_months(gold, emptied, NIGHTLY_RUN, dt.date(2025, 1, 1), dt.date(2025, 12, 1))
+    assert sorted(r.order_month for r in year.select("order_month").distinct().collect()) == [m for m in range(1, 13) if m != 3]

@@ -1,10 +1,13 @@
+import datetime as dt
 import tempfile
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from orderlake import jobs
+from orderlake.model import BRONZE_SCHEMA, UPDATES_SCHEMA
 from orderlake.operators import versions
 from orderlake.streaming import aggregates, landing_to_bronze, order_upserts
 from orderlake.sources.tables import read_orders
@@ -155,19 +158,59 @@ def test_order_upserts_recover_from_a_crash_between_writes(spark, data_root):
     _stage(_split(f"{folder}/order_updates.parquet", inbox, "order_updates", "changed_at", 3), 3)
     job = order_upserts.OrderUpserts(spark, tempfile.mkdtemp(), tempfile.mkdtemp())
     job.initialize(read_orders(spark, folder))
-    real_refresh = job._refresh_current
+    before = sorted(job.current().collect(), key=str)
+    real_publish = job._publish
     crashed = []
 
-    def crash_once(buckets):
-        # Simulated failure: the first batch's change summary is written, its current table is not.
+    def crash_once(*commit):
+        # Simulated failure: the first batch's new state is written, but not yet published.
         if not crashed:
             crashed.append(True)
             raise RuntimeError("simulated executor loss")
-        return real_refresh(buckets)
+        return real_publish(*commit)
 
-    job._refresh_current = crash_once
+    job._publish = crash_once
     with pytest.raises(Exception):
         job.start(order_upserts.updates_stream(spark, inbox, max_files_per_trigger=1)).awaitTermination()
     assert crashed == [True]
+    assert sorted(job.current().collect(), key=str) == before
     job.start(order_upserts.updates_stream(spark, inbox, max_files_per_trigger=1)).awaitTermination()
     assert_matches_sql(job.current(), folder, versions.MERGE_ORDER_UPDATES_SQL)
+
+
+def _order(order_id, status="pending", day=1):
+    at = dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc)
+    return (order_id, 7, at.date(), Decimal("10.00"), status, at, at, at, day)
+
+
+def _change(change_id, order_id, status, day):
+    at = dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc)
+    return (change_id, order_id, "update", status, None, at, at)
+
+
+def test_a_change_applies_once_its_order_arrives(spark):
+    job = order_upserts.OrderUpserts(spark, tempfile.mkdtemp())
+    job.initialize(spark.createDataFrame([_order(1)], BRONZE_SCHEMA))
+    job.merge(spark.createDataFrame([_change(1, 2, "completed", 5)], UPDATES_SCHEMA))
+    assert [r.reason for r in job.rejected().collect()] == ["unknown_order"]
+    assert [r.order_id for r in job.current().collect()] == [1]
+    job.add_orders(spark.createDataFrame([_order(2), _order(1, "processing", 3)], BRONZE_SCHEMA))
+    assert {r.order_id: r.status for r in job.current().collect()} == {1: "processing", 2: "completed"}
+
+
+def test_a_batch_rewrites_only_the_id_ranges_it_touches(spark):
+    job = order_upserts.OrderUpserts(spark, tempfile.mkdtemp(), bucket_orders=100)
+    job.initialize(spark.createDataFrame([_order(i) for i in range(1000)], BRONZE_SCHEMA))
+    before = job._committed()[2]
+    current = job.merge(spark.createDataFrame([_change(1, 999, "completed", 5)], UPDATES_SCHEMA))
+    after = job._committed()[2]
+    assert len(before) >= 9
+    assert sum(before[b] != after[b] for b in before) == 1
+    assert current.count() == 1000
+    assert [r.order_id for r in current.where("status = 'completed'").collect()] == [999]
+
+
+def test_orders_start_empty(spark):
+    job = order_upserts.OrderUpserts(spark, tempfile.mkdtemp())
+    job.initialize(spark.createDataFrame([], BRONZE_SCHEMA))
+    assert job.merge(spark.createDataFrame([], UPDATES_SCHEMA)).count() == 0
