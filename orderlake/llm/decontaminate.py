@@ -69,7 +69,8 @@ class ItemIndex:
         best: dict[int, float] = {}
         likely = np.flatnonzero(self.maybe[(grams >> np.uint64(48)).astype(np.int64)])
         for span, table in self.tables.items() if len(likely) else ():
-            hits = likely[np.isin(grams[likely], self.marks[span])]
+            marks, maybe = self.marks[span], grams[likely]
+            hits = likely[marks[np.searchsorted(marks, maybe).clip(max=len(marks) - 1)] == maybe]
             starts = np.unique((hits[:, None] // span - np.arange(3)).ravel())
             blocks: dict[int, np.ndarray] = {}
             for start in starts[starts >= 0].tolist():
