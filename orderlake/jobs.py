@@ -22,7 +22,7 @@ from orderlake.plans import incremental, pipeline
 from orderlake.plans.layers import LayerStore, resolve_namespace
 from orderlake.session import fresh_dir
 from orderlake.sources import landing
-from orderlake.sources.tables import read_environments, read_landing, read_orders, read_updates
+from orderlake.sources.tables import read_environments, read_landing, read_landing_files, read_orders, read_updates
 from orderlake.streaming import aggregates, landing_to_bronze, order_upserts
 
 
@@ -281,6 +281,29 @@ def run_nightly_elt_run(
     return _nightly(spark, folder, ctx, environment)[1].counts
 
 
+def run_landing_to_gold_run(
+    spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN, environment: str | None = None
+) -> DataFrame:
+    """Gold after a refresh from landing files, bronze orders and the change feed together."""
+    store = sandbox_store(spark, folder, environment)
+    sources = read_orders(spark, folder), read_landing(spark, folder), read_updates(spark, folder)
+    return pipeline.landing_to_gold_run(store, *sources, ctx).gold
+
+
+def run_nightly_quality_history(
+    spark: SparkSession,
+    folder: str,
+    environment: str | None = None,
+    runs: tuple[str, ...] = ("2026-01-01 02:00:00", "2026-07-01 02:00:00", "2027-03-01 02:00:00"),
+) -> DataFrame:
+    """The quality reports of several nights' runs of one environment, three checks a night."""
+    store = sandbox_store(spark, folder, environment)
+    if environment is None:
+        environment = read_environments(spark, folder).where("is_default").first()["environment"]
+    history = pipeline.nightly_quality_history(store, read_orders(spark, folder), [RunContext.at(run) for run in runs])
+    return history.select(F.lit(environment).alias("environment"), "*")
+
+
 def run_layer_row_counts(spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
     store, _ = _nightly(spark, folder, ctx)
     return store.row_counts()
@@ -405,6 +428,16 @@ def run_current_customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return versions.current_customer_metrics(_current_orders(spark, folder))
 
 
+def run_export_order_changes(
+    spark: SparkSession,
+    folder: str,
+    from_ts: dt.datetime = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc),
+    to_ts: dt.datetime = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    """Inserts, updates and deletes that bring a copy of the current orders from one instant to another."""
+    return versions.order_changes_between(read_orders(spark, folder), read_updates(spark, folder), from_ts, to_ts)
+
+
 def run_rejected_order_changes(spark: SparkSession, folder: str) -> DataFrame:
     return versions.rejected_order_changes(read_orders(spark, folder), read_updates(spark, folder))
 
@@ -451,6 +484,10 @@ def run_landing_arrival_delay_by_day(spark: SparkSession, folder: str) -> DataFr
     return landing.landing_arrival_delay_by_day(read_landing(spark, folder))
 
 
+def run_landing_source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.landing_source_freshness(read_landing(spark, folder), read_landing_files(spark, folder))
+
+
 def run_landing_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     return landing.landing_redeliveries(read_landing(spark, folder))
 

@@ -91,6 +91,8 @@ LANDING_SCHEMA = T.StructType(
     ]
 )
 
+LANDING_FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("source", T.StringType())])
+
 ENVIRONMENTS_SCHEMA = T.StructType(
     [
         T.StructField("environment", T.StringType()),
@@ -104,6 +106,7 @@ TABLE_SCHEMAS = {
     "orders_raw": BRONZE_SCHEMA,
     "order_updates": UPDATES_SCHEMA,
     "order_landing": LANDING_SCHEMA,
+    "landing_files": LANDING_FILES_SCHEMA,
     "environments": ENVIRONMENTS_SCHEMA,
 }
 

@@ -10,6 +10,8 @@ the plans keep partial aggregation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,6 +129,33 @@ def merge_order_updates(bronze: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def order_changes_between(bronze: DataFrame, updates: DataFrame, from_ts: dt.datetime, to_ts: dt.datetime) -> DataFrame:
+    """What turns the current orders as known at one instant into those known at a later one.
+
+    An order's state depends on its own rows alone, so only orders with a row
+    that arrived in between are merged, once for each instant.  An order back
+    in its earlier state has no row; a deleted one has its id and nulls.
+    """
+    arrived = (F.col("ingested_at") > F.lit(from_ts)) & (F.col("ingested_at") <= F.lit(to_ts))
+    touched = bronze.where(arrived).select("order_id").union(updates.where(arrived).select("order_id")).distinct()
+
+    def state(at: dt.datetime) -> DataFrame:
+        known = [df.where(F.col("ingested_at") <= F.lit(at)).join(touched, "order_id", "left_semi") for df in (bronze, updates)]
+        return merge_order_updates(*known)
+
+    values = [c for c in ORDER_COLUMNS if c != "order_id"]
+    earlier = state(from_ts).select("order_id", F.struct(*values).alias("earlier"))
+    later = state(to_ts).select("order_id", F.struct(*values).alias("later"))
+    change = (
+        F.when(F.col("earlier").isNull(), "insert").when(F.col("later").isNull(), "delete").otherwise("update").alias("change")
+    )
+    return (
+        earlier.join(later, "order_id", "full")
+        .where(~F.col("earlier").eqNullSafe(F.col("later")))
+        .select(change, "order_id", *[F.col(f"later.{c}").alias(c) for c in values])
+    )
+
+
 def rejected_order_changes(bronze: DataFrame, updates: DataFrame) -> DataFrame:
     """Changes the merge sets aside, with why: an unknown change type, or an order bronze does not hold.
 

@@ -146,6 +146,10 @@ class LayerStore:
         """The quality reports of all runs, told apart by ``run_ts``."""
         return self.spark.read.parquet(self._reports_path).withColumn("run_ts", F.col("run_ts").cast("timestamp"))
 
+    def set_aside(self, name: str, rows: DataFrame) -> None:
+        """Keep rows that a run could not use beside the layers, replacing those of the run before."""
+        rows.write.mode("overwrite").parquet(f"{self.root}/{self.schema}-{name}")
+
     def restore_previous(self, layer: str) -> int:
         """Point readers back at the version before the current one; return that version."""
         history = self.history(layer)

@@ -10,15 +10,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlake.model import BRONZE, GOLD, SILVER, RunContext
 from orderlake.operators.curate import curate_orders
 from orderlake.operators.quality import quality_report
 from orderlake.operators.sales import gold_orders
+from orderlake.operators.versions import merge_order_updates, rejected_order_changes
 from orderlake.plans.layers import LayerStore
 from orderlake.sources.generator import generate_orders
+from orderlake.sources.landing import bad_rows, classify_lines, first_deliveries, good_rows
+
+# Rows of each stored layer that a run returns for a first look.
+PREVIEW_ROWS = {BRONZE: 5, SILVER: 5, GOLD: 10}
 
 
 class LayerSchemaMismatch(RuntimeError):
@@ -33,6 +38,7 @@ class RunResult:
     report: DataFrame
     counts: DataFrame
     written: dict[str, int]
+    previews: dict[str, list[Row]]
 
 
 def bootstrap_layers(store: LayerStore) -> DataFrame:
@@ -58,7 +64,32 @@ def nightly_elt_run(store: LayerStore, bronze_source: DataFrame | None, ctx: Run
         bronze_source = generate_orders(store.spark, ctx)
     store.ensure()
     written = {BRONZE: store.write(BRONZE, bronze_source)}
-    written[SILVER] = store.write(SILVER, curate_orders(store.read(BRONZE), ctx))
+    return _refresh_reports(store, store.read(BRONZE), written, ctx)
+
+
+def landing_to_gold_run(store: LayerStore, orders: DataFrame, landing: DataFrame, updates: DataFrame, ctx: RunContext) -> RunResult:
+    """Refresh all layers from everything received, so that gold counts each order once with its latest values.
+
+    Bronze takes the bronze orders and the good landing lines; silver holds
+    current orders, with the change feed applied.  Bad lines and changes that
+    cannot apply are kept beside the layers with their reason.
+    """
+    store.ensure()
+    lines = classify_lines(first_deliveries(landing))
+    store.set_aside("landing-quarantine", bad_rows(lines))
+    received = good_rows(lines).drop("file_name", "line_no")
+    written = {BRONZE: store.write(BRONZE, orders.unionByName(received, allowMissingColumns=True))}
+    bronze = store.read(BRONZE)
+    store.set_aside("rejected-changes", rejected_order_changes(bronze, updates))
+    current = merge_order_updates(bronze, updates).withColumns(
+        {"ingested_at": F.lit(None).cast("timestamp"), "load_id": F.lit(None).cast("long")}
+    )
+    return _refresh_reports(store, current, written, ctx)
+
+
+def _refresh_reports(store: LayerStore, orders: DataFrame, written: dict[str, int], ctx: RunContext) -> RunResult:
+    """Store silver from ``orders`` and gold from silver, then check and report on what was stored."""
+    written[SILVER] = store.write(SILVER, curate_orders(orders, ctx))
     written[GOLD] = store.write(GOLD, gold_orders(store.read(SILVER), ctx))
     assert_layer_schemas(store)
     silver, gold = store.read(SILVER), store.read(GOLD)
@@ -71,9 +102,17 @@ def nightly_elt_run(store: LayerStore, bronze_source: DataFrame | None, ctx: Run
         # Each count was taken from the committed version table right after its write.
         counts=store.spark.createDataFrame(list(written.items()), "table_name string, row_count long"),
         written=written,
+        previews={layer: store.read(layer).take(n) for layer, n in PREVIEW_ROWS.items()},
     )
 
 
+def nightly_quality_history(store: LayerStore, orders: DataFrame, runs: list[RunContext]) -> DataFrame:
+    """Run the nightly refresh at each instant over the orders received by then; return all stored quality reports."""
+    for ctx in sorted(runs, key=lambda run: run.run_ts):
+        nightly_elt_run(store, orders.where(F.col("ingested_at") <= F.lit(ctx.run_ts)), ctx)
+    return store.reports().select("run_ts", "check", "result", "details")
+
+
 def preview(df: DataFrame, n: int = 5, order_by: list | None = None) -> DataFrame:
     """The first ``n`` rows in a stated order (planned as a distributed top-n), or any ``n`` rows."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)

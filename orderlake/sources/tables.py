@@ -17,7 +17,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table (orders_raw, order_updates, order_landing, environments)."""
+    """Read one input table (orders_raw, order_updates, order_landing, landing_files, environments)."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
@@ -33,5 +33,9 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "order_landing")
 
 
+def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "landing_files")
+
+
 def read_environments(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "environments")
