@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm.decontaminate import find_items
-from orderlake.llm.licenses import NOTICES, find_licenses
+from orderlake.llm.licenses import NOTICES, common_licenses, find_licenses
 from orderlake.llm.nearest import nearest
 from orderlake.llm.ngram_join import ngram_components
 from orderlake.llm.packing import SEQUENCE, pack
@@ -90,6 +90,18 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.license) for r in found.collect()} == {(1, "MIT"), (4, "Apache-2.0")}
 
 
+def test_common_licenses_are_told_apart(spark):
+    known = common_licenses()
+    rows = [(i, f"{prose(40)} {text} {prose(40)}") for i, (_, text) in enumerate(known)]
+    both = "\n".join(text for name, text in known if name in ("BSD-2-Clause", "BSD-3-Clause"))
+    found = find_licenses(spark.createDataFrame([*rows, (-1, both)], "doc_id long, text string"), spark.createDataFrame(known, "license string, text string"))
+    names = {}
+    for r in found.collect():
+        names.setdefault(r.doc_id, set()).add(r.license)
+    assert names.pop(-1) == {"BSD-2-Clause", "BSD-3-Clause"}
+    assert names == {i: {name} for i, (name, _) in enumerate(known)}
+
+
 def test_packing_places_every_token_once(documents):
     import os
 
