@@ -197,7 +197,10 @@ def pack(documents: DataFrame, tokenizer_file: str, keep_ids: bool = False) -> D
     """Pieces of all ``documents`` and where each goes; with ``keep_ids`` also the tokens themselves."""
     spark = documents.sparkSession
     scratch = Scratch(spark, "packing")
-    cut = scratch.save(documents.select("doc_id", "text").mapInArrow(*_pieces(tokenizer_file, keep_ids)), "pieces")
+    pieces = documents.select("doc_id", "text").mapInArrow(*_pieces(tokenizer_file, keep_ids))
+    columns = [*pieces.columns, "sequence_id", "offset"]
+    whole = scratch.save(pieces.withColumn("piece", F.monotonically_increasing_id()) if keep_ids else pieces, "pieces")
+    cut = whole.drop("ids")  # the tokens are joined last, so that they are shuffled only once
     groups = -(-cut.count() // RANK_GROUP)
     sized = cut.withColumn("size", F.ceil(F.col("length") / UNIT).cast("int")).withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(max(groups, 1))))
     counts = sized.groupBy("size", "part").count()
@@ -217,7 +220,8 @@ def pack(documents: DataFrame, tokenizer_file: str, keep_ids: bool = False) -> D
         .withColumn("sequence_id", F.expr("place.sequence + (rank - place.low) div place.each"))
     )
     inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), *order, "rank").rowsBetween(Window.unboundedPreceding, 0)
-    return ranked.withColumn("offset", F.sum("length").over(inside) - F.col("length")).select(*cut.columns, "sequence_id", "offset")
+    placed = ranked.withColumn("offset", F.sum("length").over(inside) - F.col("length")).select(*cut.columns, "sequence_id", "offset")
+    return (placed.join(whole.select("piece", "ids"), "piece") if keep_ids else placed).select(columns)
 
 
 def run_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

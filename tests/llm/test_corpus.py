@@ -1,11 +1,13 @@
 """Corpus operators against brute-force readings of small, made-up rows."""
 
 import re
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import pack_sequences
 from orderlake.llm.decontaminate import find_items
 from orderlake.llm.licenses import NOTICES, common_licenses, find_licenses
 from orderlake.llm.nearest import nearest
@@ -113,6 +115,12 @@ def test_packing_places_every_token_once(documents):
         assert held.offset.tolist() == (held.length.cumsum() - held.length).tolist()
 
 
+def test_pipeline_keeps_the_tokens(spark, documents):
+    pieces = pack_sequences(spark, documents, "").toPandas()
+    assert len(pieces[pieces.start == 0]) == documents.count()
+    assert [zlib.crc32(np.array(ids, "<u4").tobytes()) for ids in pieces.ids] == pieces.ids_crc32.tolist()
+
+
 def test_nearest_with_unusable_vectors(spark):
     points = RNG.normal(size=(300, 16))
     rows = [(i, [float(x) for x in p]) for i, p in enumerate(points)]
