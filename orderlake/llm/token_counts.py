@@ -18,13 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.packing import WordTokens
 from orderlake.llm.scratch import Scratch
 from orderlake.llm.textscan import slices
 
+LOADS = 4
 GROUP = ["source", "lang", "tokenizer"]
 DELTA = "source string, lang string, tokenizer string, documents long, tokens long, batch string, attempt string"
 
@@ -71,9 +72,32 @@ class TokenTotals:
         return sums.agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents != 0 or tokens != 0")
 
 
+def deliveries(counted: DataFrame) -> list[tuple[str, DataFrame]]:
+    """Batches of changes, in order, after which the totals equal those of ``counted``.
+
+    The documents come in ``LOADS`` batches, one of them delivered twice.  One document in eight
+    first counts half its tokens and is revised; another eighth is deleted and inserted again.
+    """
+    dealt = F.pmod(F.xxhash64("doc_id"), F.lit(8 * LOADS))
+    load, kind = dealt % LOADS, F.floor(dealt / LOADS)
+    half = F.floor(F.col("tokens") / 2)
+
+    def changes(change: str, rows: Column, tokens: Column, previous: Column) -> DataFrame:
+        return counted.where(rows).select(*GROUP, F.lit(change).alias("change"), tokens.alias("tokens"), previous.cast("long").alias("previous_tokens"))
+
+    none = F.lit(None)
+    loads = [(f"load {i}", changes("insert", load == i, F.when(kind == 0, half).otherwise(F.col("tokens")), none)) for i in range(LOADS)]
+    revised = ("revisions", changes("revise", kind == 0, F.col("tokens"), half))
+    deleted = ("deletions", changes("delete", kind == 1, F.col("tokens"), none))
+    restored = ("restorations", changes("insert", kind == 1, F.col("tokens"), none))
+    return [*loads, loads[1], revised, deleted, restored]
+
+
 def run_token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the tokens of all documents and commit them as the first batch of new totals."""
+    """Token totals of all documents, kept through several loads, revisions and deletions."""
     counted = count_tokens(spark.read.parquet(f"{folder}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    totals = TokenTotals(spark, f"{Scratch(spark, 'token-totals').root}/deltas")
-    totals.commit("initial load", counted.withColumn("change", F.lit("insert")).withColumn("previous_tokens", F.lit(None).cast("long")))
+    scratch = Scratch(spark, "token-totals")
+    totals = TokenTotals(spark, f"{scratch.root}/deltas")
+    for batch, changes in deliveries(scratch.save(counted, "counted")):
+        totals.commit(batch, changes)
     return totals.totals()

@@ -1,5 +1,6 @@
 """Corpus operators against brute-force readings of small, made-up rows."""
 
+import os
 import re
 import zlib
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import pack_sequences
+from corpus_pipeline import keep_one_of_near_copies, pack_sequences
 from orderlake.llm.decontaminate import find_items
 from orderlake.llm.licenses import NOTICES, common_licenses, find_licenses
 from orderlake.llm.nearest import nearest
@@ -15,7 +16,7 @@ from orderlake.llm.ngram_join import ngram_components
 from orderlake.llm.packing import SEQUENCE, pack
 from orderlake.llm.scratch import Scratch
 from orderlake.llm.suffix_dedup import LENGTH, remove_repeats
-from orderlake.llm.token_counts import TokenTotals
+from orderlake.llm.token_counts import GROUP, TokenTotals, count_tokens, deliveries, run_token_totals
 from orderlake.llm.warc import read_archives, write_archives
 
 RNG = np.random.default_rng(5)
@@ -105,8 +106,6 @@ def test_common_licenses_are_told_apart(spark):
 
 
 def test_packing_places_every_token_once(documents):
-    import os
-
     pieces = pack(documents, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep_ids=True).toPandas()
     assert len(pieces[pieces.start == 0]) == documents.count()
     assert (pieces.ids.map(len) == pieces.length).all()
@@ -154,6 +153,16 @@ def test_totals_ignore_a_repeated_batch(spark):
     assert [(r.documents, r.tokens) for r in totals.totals().collect()] == [(1, 12)]
 
 
+def test_totals_equal_a_fresh_count(spark, sf_tiny):
+    documents = spark.read.parquet(f"{sf_tiny}/documents.parquet")
+    counted = count_tokens(documents, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).cache()
+    fresh = counted.groupBy(*GROUP).agg(F.count("*").alias("documents"), F.sum("tokens").alias("tokens"))
+    assert sorted(map(tuple, run_token_totals(spark, sf_tiny).collect()), key=str) == sorted(map(tuple, fresh.collect()), key=str)
+    batches = deliveries(counted)
+    assert len({name for name, _ in batches}) < len(batches)
+    assert {r.change for _, changes in batches for r in changes.select("change").distinct().collect()} == {"insert", "revise", "delete"}
+
+
 @pytest.mark.parametrize("label", ["quality", "toxic"])
 def test_held_out_accuracy(spark, data_root, label):
     from orderlake.llm import quality, toxicity
