@@ -31,11 +31,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return score_toxicity(docs, weights).where("score < 0.5").select(docs.columns)
 
 
+def _keep_one_row(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """One row of each group of near copies, whatever the ids."""
+    numbered = Scratch(spark, "near-copies").save(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    linked = ngram_components(numbered.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("hash"), "_row")
+    first = linked.join(numbered.select("_row", order.alias("order")), "_row").groupBy("component_id").agg(F.min("order").alias("first"))
+    return numbered.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group linked by 5-word shingles at 80 % similarity.
 
-    A row without an id cannot be told from others without one, so it stays.
+    Rows that repeat an id, or have none, count as documents of their own.  Of a group's rows with
+    the smallest id, the one whose text has the smallest hash stays; a row without an id stays only
+    if its group has no id at all.
     """
+    if not docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return _keep_one_row(spark, docs)
     copies = ngram_components(docs).where("component_id != doc_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 

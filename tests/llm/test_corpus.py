@@ -53,6 +53,13 @@ def test_linked_documents(documents):
     assert all(n == len(grams(r.text, 4)) for r in documents.where("doc_id is not null").collect() for (d, n) in found if d == r.doc_id)
 
 
+def test_near_copies_among_repeated_ids(spark):
+    first, other, third = prose(300), prose(300), prose(300)
+    rows = [(1, first), (2, f"{first} more"), (2, other), (3, third), (3, third), (None, f"{third} more"), (None, None)]
+    kept = keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, first), (2, other), (3, third), (None, None)], key=str)
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     assert ngram_components(none).count() == 0
