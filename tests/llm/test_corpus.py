@@ -53,6 +53,18 @@ def test_linked_documents(documents):
     assert all(n == len(grams(r.text, 4)) for r in documents.where("doc_id is not null").collect() for (d, n) in found if d == r.doc_id)
 
 
+def test_links_through_a_row_without_an_id(spark):
+    words = prose(300).split()
+    between, last = list(words), list(words)
+    between[20:120:20] = last[20:120:20] = ["changed"] * 5
+    last[140:240:20] = ["changed"] * 5
+    rows = [(1, " ".join(words)), (None, " ".join(between)), (2, " ".join(last))]
+    linked = ngram_components(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
+    assert {r.component_id for r in linked.collect()} == {1}
+    apart = ngram_components(spark.createDataFrame([rows[0], rows[2]], "doc_id long, text string"), 4, 85)
+    assert {r.component_id for r in apart.collect()} == {1, 2}
+
+
 def test_near_copies_among_repeated_ids(spark):
     first, other, third = prose(300), prose(300), prose(300)
     rows = [(1, first), (2, f"{first} more"), (2, other), (3, third), (3, third), (None, f"{third} more"), (None, None)]
