@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from orderlake.model import BRONZE, GOLD, NIGHTLY_RUN, SILVER, RunContext
 from orderlake.operators import approx, curate, customers, models, profiling, quality, sales, timeseries, versions
-from orderlake.plans import incremental, pipeline
+from orderlake.operators.differences import row_differences
+from orderlake.plans import erasure, incremental, pipeline
 from orderlake.plans.layers import LayerStore, resolve_namespace
 from orderlake.session import fresh_dir
 from orderlake.sources import landing
@@ -256,17 +257,20 @@ def run_write_layer(spark: SparkSession, folder: str, environment: str | None =
     return spark.createDataFrame([(BRONZE, written)], "table_name string, row_count long")
 
 
-def run_read_layer(spark: SparkSession, folder: str, environment: str | None = None) -> DataFrame:
-    """Bronze as read back from one environment after other rows went to another environment."""
+def run_read_layer(spark: SparkSession, folder: str, environment: str | None = None, layer: str = BRONZE) -> DataFrame:
+    """A layer as read back from one environment after other rows went to another environment."""
     store = sandbox_store(spark, folder, environment)
     store.ensure()
     orders = read_orders(spark, folder)
-    store.write(BRONZE, orders)
+    if layer == BRONZE:
+        store.write(BRONZE, orders)
+    else:
+        pipeline.nightly_elt_run(store, orders, NIGHTLY_RUN)
     other_env = "dev" if environment == "test" else "test"
     other = LayerStore(spark, store.root, resolve_namespace(read_environments(spark, folder), other_env), store.schema_prefix)
     other.ensure()
     other.write(BRONZE, orders.where(F.col("amount") < 0))
-    return store.read(BRONZE)
+    return store.read(layer)
 
 
 def _nightly(spark: SparkSession, folder: str, ctx: RunContext, environment: str | None = None):
@@ -304,6 +308,34 @@ def run_nightly_quality_history(
     return history.select(F.lit(environment).alias("environment"), "*")
 
 
+def run_retire_layer_versions(
+    spark: SparkSession,
+    folder: str,
+    environment: str | None = None,
+    keep: int = pipeline.KEPT_VERSIONS,
+    runs: tuple[str, ...] = ("2026-01-01 02:00:00", "2026-07-01 02:00:00", "2027-03-01 02:00:00"),
+) -> DataFrame:
+    """The layer versions that are still stored after several nights' runs, each of which retired what it made needless."""
+    store = sandbox_store(spark, folder, environment)
+    return pipeline.nightly_runs_with_retention(store, read_orders(spark, folder), [RunContext.at(run) for run in runs], keep)
+
+
+def run_erase_customers(
+    spark: SparkSession, folder: str, environment: str | None = None, customer_ids: tuple[int, ...] = (1,)
+) -> DataFrame:
+    """Rows and amount of each layer after customers were erased from all its versions."""
+    return erasure.erase_customers(_nightly(spark, folder, NIGHTLY_RUN, environment)[0], customer_ids)
+
+
+def run_compare_layer_versions(spark: SparkSession, folder: str, environment: str | None = None) -> DataFrame:
+    """Orders in which silver of everything received differs from silver of the bronze orders alone."""
+    store, _ = _nightly(spark, folder, NIGHTLY_RUN, environment)
+    sources = read_orders(spark, folder), read_landing(spark, folder), read_updates(spark, folder)
+    pipeline.landing_to_gold_run(store, *sources, NIGHTLY_RUN)
+    old, new = (store.read(SILVER, version) for version in store.history(SILVER)[-2:])
+    return row_differences(old, new, versions.ORDER_COLUMNS, "order_id")
+
+
 def run_layer_row_counts(spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
     store, _ = _nightly(spark, folder, ctx)
     return store.row_counts()
@@ -314,8 +346,12 @@ def run_layer_schema_check(spark: SparkSession, folder: str, ctx: RunContext = N
     return store.schema_check()
 
 
-def run_preview_layer(spark: SparkSession, folder: str, n: int = 5, layer: str = BRONZE) -> DataFrame:
-    """The first n bronze rows by order id (nulls last), ties by update and load time; of other layers, any n stored rows."""
+def run_preview_layer(spark: SparkSession, folder: str, n: int | None = None, layer: str = BRONZE) -> DataFrame:
+    """The first n bronze rows by order id (nulls last), ties by update and load time; of other layers, any n stored rows.
+
+    Without ``n`` there are as many rows as a nightly run shows of the layer.
+    """
+    n = pipeline.PREVIEW_ROWS[layer] if n is None else n
     if layer != BRONZE:
         return pipeline.preview(_nightly(spark, folder, NIGHTLY_RUN)[0].read(layer), n)
     orders = read_orders(spark, folder)
@@ -343,11 +379,19 @@ def _load_bounds(orders: DataFrame) -> tuple[int, int]:
     return row["lo"], row["hi"]
 
 
-def run_incremental_bronze_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load bronze in two nightly increments, resuming after the last committed load; return all loaded rows."""
+def run_incremental_bronze_load(
+    spark: SparkSession, folder: str, after_load_id: int | None = None, up_to_load_id: int | None = None
+) -> DataFrame:
+    """Load one range of loads into bronze and return its rows.
+
+    Without a range, all loads come in two nightly increments, the second
+    resuming after the last committed load.
+    """
     orders = read_orders(spark, folder)
     lo, hi = _load_bounds(orders)
     loader = incremental.IncrementalBronzeLoad(spark, fresh_dir(spark, "bronze-incremental"))
+    if after_load_id is not None or up_to_load_id is not None:
+        return loader.load(orders, up_to_load_id, after_load_id)
     loader.load(orders, up_to_load_id=(lo + hi) // 2)
     loader.load(orders)
     return loader.read()

@@ -6,19 +6,35 @@ the write has committed.  A failed write therefore leaves readers on the last
 complete version, a rerun replaces rather than appends, and a restore is a
 repoint to the version before.  The version history is kept in the view's
 table properties, so it lives wherever the catalog lives.
+
+Several layers are published together by first noting their new histories in
+the catalog: a stop halfway is finished by the next write.  Versions that no
+layer lists any more are removed by :meth:`LayerStore.purge`, except those
+that a reader still holds and those that an earlier run made, which are named
+for whoever looks after the warehouse.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.model import LAYER_SCHEMAS, LAYERS
+from orderlake.model import GOLD, LAYER_SCHEMAS, LAYERS, MONEY_SUM, SILVER
 
 HISTORY_PROPERTY = "orderlake.history"
+PENDING_PROPERTY = "orderlake.pending"
+RUN_PROPERTY = "orderlake.run"
+SILVER_PROPERTY = "orderlake.silver"
+# A reader that has not come back for this long has stopped without saying so.
+LONGEST_READ_HOURS = 24
 
 
 class UnknownEnvironment(ValueError):
@@ -57,6 +73,7 @@ class LayerStore:
     root: str
     namespace: str
     schema_prefix: str = ""
+    _made: set[str] = field(default_factory=set, repr=False)
 
     @property
     def schema(self) -> str:
@@ -73,63 +90,195 @@ class LayerStore:
     def _exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(name)
 
+    def _property(self, name: str, key: str) -> str:
+        """A property of a table or view; empty if either is missing."""
+        if not self._exists(name):
+            return ""
+        found = {row["key"]: row["value"] for row in self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+        return found.get(key, "")
+
     def history(self, layer: str) -> list[int]:
-        """Versions the layer's view has pointed to, oldest first; the last is current."""
-        if not self._exists(self.view_name(layer)):
-            return []
-        props = self.spark.sql(f"SHOW TBLPROPERTIES {self.view_name(layer)} ('{HISTORY_PROPERTY}')").collect()
-        value = props[0]["value"] if props else ""
-        return [int(v) for v in value.split(",") if v.strip().isdigit()]
+        """Versions a layer can be restored to, oldest first; the last is current.
+
+        The empty table that stands in until the first write is no version.
+        """
+        return [int(v) for v in self._property(self.view_name(layer), HISTORY_PROPERTY).split(",") if v]
+
+    def _version_tables(self, layer: str) -> list[str]:
+        tables = [t.name for t in self.spark.catalog.listTables(self.schema)]
+        return [f"{self.schema}.{name}" for name in tables if name.startswith(f"{layer}__v")]
 
     def _next_version(self, layer: str) -> int:
-        prefix = f"{layer}__v"
-        taken = [int(t.name[len(prefix):]) for t in self.spark.catalog.listTables(self.schema) if t.name.startswith(prefix)]
-        return max(taken, default=0) + 1
+        return max((int(name.rpartition("__v")[2]) for name in self._version_tables(layer)), default=0) + 1
 
-    def _point(self, layer: str, history: list[int]) -> None:
-        target = self._version_table(layer, history[-1])
+    def _point(self, layer: str, history: list[int], stand_in: int | None = None) -> None:
+        target = self._version_table(layer, stand_in or history[-1])
         joined = ",".join(str(v) for v in history)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.view_name(layer)} "
             f"TBLPROPERTIES ('{HISTORY_PROPERTY}' = '{joined}') AS SELECT * FROM {target}"
         )
 
+    def _note_publication(self, histories: str) -> None:
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.schema}.layer_publication "
+            f"TBLPROPERTIES ('{PENDING_PROPERTY}' = '{histories}') AS SELECT 'histories being published' AS note"
+        )
+
+    def publish(self, histories: dict[str, list[int]]) -> None:
+        """Make the last of each layer's versions current, for all the layers or, after a stop, at the next write."""
+        self._note_publication(";".join(f"{layer}={','.join(map(str, history))}" for layer, history in histories.items()))
+        self._finish_publication()
+
+    def _finish_publication(self) -> None:
+        pending = self._property(f"{self.schema}.layer_publication", PENDING_PROPERTY)
+        if pending:
+            for layer, _, history in (entry.partition("=") for entry in pending.split(";")):
+                self._point(layer, [int(v) for v in history.split(",")])
+            self._note_publication("")
+
     # -- operations ---------------------------------------------------------
 
+    def _open(self) -> None:
+        """Make sure that the namespace exists and that no publication is left half done."""
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION '{self.root}/{self.schema}.db'")
+        self._finish_publication()
+
     def ensure(self) -> None:
         """Create the namespace and any missing layer, empty and typed; existing layers are untouched."""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION '{self.root}/{self.schema}.db'")
+        self._open()
         for layer in LAYERS:
             if not self._exists(self.view_name(layer)):
                 version = self._next_version(layer)
                 columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LAYER_SCHEMAS[layer].fields)
                 self.spark.sql(f"CREATE TABLE {self._version_table(layer, version)} ({columns}) USING parquet")
-                self._point(layer, [version])
+                self._made.add(self._version_table(layer, version))
+                self._point(layer, [], stand_in=version)
 
-    def _write_version(self, layer: str, df: DataFrame) -> int:
+    def add_version(self, layer: str, df: DataFrame, run_ts: str = "", silver: int | None = None) -> int:
+        """Store ``df`` as a new version that readers don't see yet; return its number.
+
+        ``run_ts`` is the run that the version belongs to.  A gold version also
+        remembers the ``silver`` version that it sums up, the current one if not given.
+        """
         version = self._next_version(layer)
         table = self._version_table(layer, version)
+        self._made.add(table)
         try:
             conform(df, LAYER_SCHEMAS[layer]).write.format("parquet").mode("errorifexists").saveAsTable(table)
         except Exception:
             # Only the table this call was creating is dropped; readers stay on the last version.
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
             raise
-        # Counting the committed version reads no columns, only the files' row groups.
-        written = self.spark.table(table).count()
-        self._point(layer, self.history(layer) + [version])
-        return written
+        if layer == GOLD and silver is None:
+            silver = next(reversed(self.history(SILVER)), None)
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{RUN_PROPERTY}' = '{run_ts}', '{SILVER_PROPERTY}' = '{silver or ''}')")
+        return version
 
-    def write(self, layer: str, df: DataFrame) -> int:
+    def write(self, layer: str, df: DataFrame, run_ts: str = "") -> int:
         """Replace a layer's contents with ``df``; return the rows written."""
         if layer not in LAYER_SCHEMAS:
             raise ValueError(f"unknown layer: {layer!r}")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION '{self.root}/{self.schema}.db'")
-        return self._write_version(layer, df)
+        self._open()
+        version = self.add_version(layer, df, run_ts)
+        # Counting the committed version reads no columns, only the files' row groups.
+        written = self.read(layer, version).count()
+        self._point(layer, self.history(layer) + [version])
+        return written
 
-    def read(self, layer: str) -> DataFrame:
-        """The layer's current contents."""
-        return self.spark.table(self.view_name(layer))
+    def read(self, layer: str, version: int | None = None) -> DataFrame:
+        """The layer's current contents, or those of one version."""
+        return self.spark.table(self.view_name(layer) if version is None else self._version_table(layer, version))
+
+    def run_of(self, layer: str, version: int) -> str:
+        """The run instant that a version was written for; empty if none was given."""
+        return self._property(self._version_table(layer, version), RUN_PROPERTY)
+
+    def silver_of(self, gold_version: int) -> int | None:
+        """The silver version that a gold version sums up."""
+        silver = self._property(self._version_table(GOLD, gold_version), SILVER_PROPERTY)
+        return int(silver) if silver else None
+
+    # -- versions that are no longer needed ------------------------------------
+
+    def _file(self, path: str):
+        file = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return file, file.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    @contextmanager
+    def reading(self, layer: str) -> Iterator[DataFrame]:
+        """The layer's current contents, which stay stored until the block ends, whatever is retired meanwhile.
+
+        The version is marked first and looked up again after that, while
+        :meth:`purge` looks for marks only after a version has left the
+        history, so one of the two always notices the other.
+        """
+        while True:
+            versions = self.history(layer)
+            name = self._version_table(layer, versions[-1]).rpartition(".")[2] if versions else layer
+            mark, files = self._file(f"{self.root}/{self.schema}-readers/{name}-{uuid.uuid4().hex}")
+            files.create(mark).close()
+            if not versions or versions[-1] in self.history(layer):
+                break
+            files.delete(mark, False)
+        try:
+            yield self.read(layer, versions[-1] if versions else None)
+        finally:
+            files.delete(mark, False)
+
+    def _is_read(self, table: str) -> bool:
+        marks, files = self._file(f"{self.root}/{self.schema}-readers/{table.rpartition('.')[2]}-*")
+        oldest = (time.time() - LONGEST_READ_HOURS * 3600) * 1000
+        return any(mark.getModificationTime() > oldest for mark in files.globStatus(marks) or [])
+
+    def purge(self) -> list[str]:
+        """Remove the stored data of versions that no layer lists; return the names of those that had to stay.
+
+        Versions that a reader holds stay until a later purge.  So do versions
+        that another run made: this one can't know who else relies on them.
+        """
+        left = []
+        for layer in LAYERS:
+            listed = {self._version_table(layer, v) for v in self.history(layer)}
+            for table in self._version_tables(layer) if listed else []:
+                if table not in listed:
+                    if table in self._made and not self._is_read(table):
+                        self.spark.sql(f"DROP TABLE {table}")
+                        self._made.remove(table)
+                    else:
+                        left.append(table)
+        return left
+
+    def retire(self, keep: int = 2) -> list[str]:
+        """Keep the newest ``keep`` versions of each layer, the current one included; purge the others."""
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        self._finish_publication()
+        for layer in LAYERS:
+            history = self.history(layer)
+            if len(history) > keep:
+                self._point(layer, history[-keep:])
+        return self.purge()
+
+    def stored_versions(self) -> DataFrame:
+        """Every version of every layer: how far back it is, its run, rows and summed amount."""
+        parts = []
+        for layer in LAYERS:
+            amount = F.sum("total_amount" if layer == GOLD else "amount")
+            for back, version in enumerate(reversed(self.history(layer))):
+                parts.append(
+                    self.read(layer, version)
+                    .agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(amount, F.lit(0)).cast(MONEY_SUM).alias("amount"))
+                    .select(
+                        F.lit(layer).alias("table_name"),
+                        F.lit(back).alias("versions_back"),
+                        F.lit(self.run_of(layer, version) or None).cast("timestamp").alias("run_ts"),
+                        "row_count",
+                        "amount",
+                    )
+                )
+        nothing = self.spark.createDataFrame([], "table_name string, versions_back int, run_ts timestamp, row_count long, amount decimal(20,2)")
+        return reduce(DataFrame.unionByName, parts, nothing)
 
     @property
     def _reports_path(self) -> str:

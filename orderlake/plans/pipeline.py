@@ -24,6 +24,8 @@ from orderlake.sources.landing import bad_rows, classify_lines, first_deliveries
 
 # Rows of each stored layer that a run returns for a first look.
 PREVIEW_ROWS = {BRONZE: 5, SILVER: 5, GOLD: 10}
+# Versions of each layer that a run leaves: its own and the last good one before it.
+KEPT_VERSIONS = 2
 
 
 class LayerSchemaMismatch(RuntimeError):
@@ -55,19 +57,22 @@ def assert_layer_schemas(store: LayerStore) -> None:
         )
 
 
-def nightly_elt_run(store: LayerStore, bronze_source: DataFrame | None, ctx: RunContext) -> RunResult:
+def nightly_elt_run(store: LayerStore, bronze_source: DataFrame | None, ctx: RunContext, keep: int = KEPT_VERSIONS) -> RunResult:
     """Full refresh: store bronze, curate silver from it, aggregate gold from silver, then check.
 
     Without a source, bronze is a generated batch of sample orders for the run.
+    Of each layer the newest ``keep`` versions stay stored.
     """
     if bronze_source is None:
         bronze_source = generate_orders(store.spark, ctx)
     store.ensure()
-    written = {BRONZE: store.write(BRONZE, bronze_source)}
-    return _refresh_reports(store, store.read(BRONZE), written, ctx)
+    written = {BRONZE: store.write(BRONZE, bronze_source, ctx.run_ts_text)}
+    return _refresh_reports(store, store.read(BRONZE), written, ctx, keep)
 
 
-def landing_to_gold_run(store: LayerStore, orders: DataFrame, landing: DataFrame, updates: DataFrame, ctx: RunContext) -> RunResult:
+def landing_to_gold_run(
+    store: LayerStore, orders: DataFrame, landing: DataFrame, updates: DataFrame, ctx: RunContext, keep: int = KEPT_VERSIONS
+) -> RunResult:
     """Refresh all layers from everything received, so that gold counts each order once with its latest values.
 
     Bronze takes the bronze orders and the good landing lines; silver holds
@@ -78,20 +83,21 @@ def landing_to_gold_run(store: LayerStore, orders: DataFrame, landing: DataFrame
     lines = classify_lines(first_deliveries(landing))
     store.set_aside("landing-quarantine", bad_rows(lines))
     received = good_rows(lines).drop("file_name", "line_no")
-    written = {BRONZE: store.write(BRONZE, orders.unionByName(received, allowMissingColumns=True))}
+    written = {BRONZE: store.write(BRONZE, orders.unionByName(received, allowMissingColumns=True), ctx.run_ts_text)}
     bronze = store.read(BRONZE)
     store.set_aside("rejected-changes", rejected_order_changes(bronze, updates))
     current = merge_order_updates(bronze, updates).withColumns(
         {"ingested_at": F.lit(None).cast("timestamp"), "load_id": F.lit(None).cast("long")}
     )
-    return _refresh_reports(store, current, written, ctx)
+    return _refresh_reports(store, current, written, ctx, keep)
 
 
-def _refresh_reports(store: LayerStore, orders: DataFrame, written: dict[str, int], ctx: RunContext) -> RunResult:
+def _refresh_reports(store: LayerStore, orders: DataFrame, written: dict[str, int], ctx: RunContext, keep: int) -> RunResult:
     """Store silver from ``orders`` and gold from silver, then check and report on what was stored."""
-    written[SILVER] = store.write(SILVER, curate_orders(orders, ctx))
-    written[GOLD] = store.write(GOLD, gold_orders(store.read(SILVER), ctx))
+    written[SILVER] = store.write(SILVER, curate_orders(orders, ctx), ctx.run_ts_text)
+    written[GOLD] = store.write(GOLD, gold_orders(store.read(SILVER), ctx), ctx.run_ts_text)
     assert_layer_schemas(store)
+    store.retire(keep)
     silver, gold = store.read(SILVER), store.read(GOLD)
     store.save_report(quality_report(silver, gold), ctx.run_ts_text)
     return RunResult(
@@ -113,6 +119,13 @@ def nightly_quality_history(store: LayerStore, orders: DataFrame, runs: list[Run
     return store.reports().select("run_ts", "check", "result", "details")
 
 
+def nightly_runs_with_retention(store: LayerStore, orders: DataFrame, runs: list[RunContext], keep: int = KEPT_VERSIONS) -> DataFrame:
+    """Run the nightly refresh at each instant over the orders received by then; return the layer versions still stored."""
+    for ctx in sorted(runs, key=lambda run: run.run_ts):
+        nightly_elt_run(store, orders.where(F.col("ingested_at") <= F.lit(ctx.run_ts)), ctx, keep)
+    return store.stored_versions()
+
+
 def preview(df: DataFrame, n: int = 5, order_by: list | None = None) -> DataFrame:
     """The first ``n`` rows in a stated order (planned as a distributed top-n), or any ``n`` rows."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)
@@ -150,6 +163,16 @@ ORDER BY order_id NULLS LAST, updated_at NULLS LAST, ingested_at NULLS LAST, cus
 LIMIT 5
 """
 
+RETIRE_LAYER_VERSIONS_SQL = """
+WITH runs(versions_back, run_ts) AS (VALUES (0, TIMESTAMPTZ '2027-03-01 02:00:00+00'), (1, TIMESTAMPTZ '2026-07-01 02:00:00+00')),
+bronze AS (SELECT r.*, o.* FROM runs r JOIN orders_raw o ON o.ingested_at AT TIME ZONE 'UTC' <= r.run_ts AT TIME ZONE 'UTC'),
+silver AS (SELECT * FROM bronze WHERE amount > 0 AND status IS NOT NULL),
+gold AS (SELECT versions_back, run_ts, sum(amount) AS amount FROM silver GROUP BY versions_back, run_ts, year(order_date), month(order_date), status)
+SELECT 'orders_raw' AS table_name, versions_back, run_ts, count(*) AS row_count, sum(amount) AS amount FROM bronze GROUP BY ALL
+UNION ALL SELECT 'orders_curated', versions_back, run_ts, count(*), sum(amount) FROM silver GROUP BY ALL
+UNION ALL SELECT 'orders_agg', versions_back, run_ts, count(*), sum(amount) FROM gold GROUP BY ALL
+"""
+
 LAYER_SCHEMA_CHECK_SQL = """
 SELECT table_name, column_name, CAST(position AS INTEGER) AS position, expected_type, expected_type AS actual_type, true AS ok
 FROM (VALUES
