@@ -524,6 +524,14 @@ def run_landing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return landing.landing_quarantine(read_landing(spark, folder))
 
 
+def run_repair_quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows of the quarantined lines that could be repaired, after they were replayed into bronze."""
+    job = landing_to_bronze.LandingToBronze(spark, fresh_dir(spark, "landing-bronze"))
+    job.apply_batch(read_landing(spark, folder), 0)
+    job.replay_quarantine()
+    return job.repaired()
+
+
 def run_landing_arrival_delay_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return landing.landing_arrival_delay_by_day(read_landing(spark, folder))
 

@@ -7,6 +7,11 @@ lines into folders named by the batch id.  The files an earlier batch took in
 form a small log (one row per file), which is the only state the job reads.
 Progress is Structured Streaming's checkpoint; a re-run batch rewrites its
 own folders, so rows are neither lost nor duplicated.
+
+Quarantined lines can be repaired and replayed.  Their rows go into bronze under
+negative batch ids, and quarantine is what its batches hold without the lines
+that bronze has in those.  A line so moves by one write: wherever a replay
+stops, every line is in exactly one of the two.
 """
 
 from __future__ import annotations
@@ -18,7 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.model import LANDING_SCHEMA
 from orderlake.sources.landing import GOOD_COLUMNS, QUARANTINE_COLUMNS, bad_rows, classify_lines, first_deliveries, good_rows
-from orderlake.streaming.sinks import read_batches, write_batch
+from orderlake.sources.repair import classify_repaired
+from orderlake.streaming.sinks import BATCH_COLUMN, read_batches, write_batch
 
 GOOD_SCHEMA = T.StructType(
     [
@@ -111,5 +117,25 @@ class LandingToBronze:
     def bronze(self) -> DataFrame:
         return read_batches(self.spark, self.bronze_path, GOOD_SCHEMA).select(*GOOD_COLUMNS)
 
+    def _replays(self) -> DataFrame:
+        """Bronze rows of repaired lines, with the id of their replay."""
+        schema = T.StructType(GOOD_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+        return read_batches(self.spark, self.bronze_path, schema, before=0)
+
+    def repaired(self) -> DataFrame:
+        """The bronze rows that came out of quarantine."""
+        return self._replays().select(*GOOD_COLUMNS)
+
     def quarantine(self) -> DataFrame:
-        return read_batches(self.spark, self.quarantine_path, QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
+        """Bad lines that no replay has moved into bronze."""
+        lines = read_batches(self.spark, self.quarantine_path, QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
+        return lines.join(self.repaired().select("file_name", "line_no"), ["file_name", "line_no"], "left_anti").select(*QUARANTINE_COLUMNS)
+
+    def replay_quarantine(self) -> int:
+        """Move the quarantined lines that can be repaired into bronze; return how many there were."""
+        lines = good_rows(classify_repaired(self.quarantine()))
+        last = self._replays().agg(F.min(BATCH_COLUMN)).first()[0] or 0
+        if lines.isEmpty():
+            return 0
+        write_batch(lines, self.bronze_path, last - 1)
+        return self._replays().where(F.col(BATCH_COLUMN) == last - 1).count()

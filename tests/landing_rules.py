@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import re
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 FIELDS = ("order_id", "customer_id", "order_date", "amount", "status", "created_at", "updated_at")
 _TRIM = re.compile(r"^[ \t\n\x0b\f\r﻿]+|[ \t\n\x0b\f\r]+$")
@@ -83,9 +83,37 @@ def _amount(v):
     return value.quantize(Decimal("0.01"))
 
 
-def classify(payload: str):
+def _as_number(text):
+    try:
+        value = json.loads(text.strip(), parse_float=Decimal, parse_constant=_no_constant)
+    except ValueError:
+        return text
+    return text if isinstance(value, (bool, str, list, dict, type(None))) else value
+
+
+def repair(obj):
+    """The expected fields of an object, with clear formatting faults undone."""
+    fields = {}
+    for name in FIELDS:
+        alike = [k for k in obj if k.lower() == name]
+        if name in obj or len(alike) == 1:
+            fields[name] = obj[name] if name in obj else obj[alike[0]]
+    for name in ("order_id", "customer_id", "amount"):
+        if isinstance(fields.get(name), str):
+            fields[name] = _as_number(fields[name])
+    amount = fields.get("amount")
+    if isinstance(amount, Decimal) and amount.normalize().as_tuple().exponent < -2:
+        fields["amount"] = amount.quantize(Decimal("0.01"), ROUND_HALF_UP)
+    if isinstance(fields.get("order_date"), str):
+        fields["order_date"] = re.sub(r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", r"\3-\2-\1", fields["order_date"])
+    return fields
+
+
+def classify(payload: str, repaired: bool = False):
     """(reason, fields): reason is None for a good line."""
     obj = parse(payload)
+    if repaired and isinstance(obj, dict):
+        obj = repair(obj)
     if not isinstance(obj, dict):
         return "not_json", None
     if obj.get("order_id") is None:

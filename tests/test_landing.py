@@ -4,7 +4,11 @@ import duckdb
 import pytest
 
 from orderlake import jobs
+from orderlake.session import fresh_dir
 from orderlake.sources import landing
+from orderlake.sources.repair import classify_repaired
+from orderlake.streaming import landing_to_bronze
+from orderlake.streaming.landing_to_bronze import LandingToBronze
 from tests import landing_rules as ref
 from tests.oracle import assert_same_rows, canon
 
@@ -135,3 +139,62 @@ def test_arrival_delay_by_day(spark, folder):
         )
     got = jobs.run_landing_arrival_delay_by_day(spark, folder).collect()
     assert_same_rows([tuple(canon(v) for v in r) for r in got], [tuple(canon(v) for v in r) for r in expected])
+
+
+def test_repaired_lines_match_line_by_line_reading(spark, folder):
+    lines = ref.first_deliveries(_landing_rows(folder))
+    bad = [r for r in lines if ref.classify(r[3])[0] is not None]
+    read = [(r, ref.classify(r[3], repaired=True)) for r in bad]
+    want = [(r[0], r[1], *[fields[k] for k in ref.FIELDS], r[2]) for r, (reason, fields) in read if reason is None]
+    got = jobs.run_repair_quarantined_lines(spark, folder)
+    assert want and got.columns == landing.GOOD_COLUMNS
+    assert_same_rows([tuple(canon(v) for v in r) for r in got.collect()], [tuple(canon(v) for v in r) for r in want])
+
+
+def test_made_up_repairs(spark):
+    """Invented payloads, each with faults that can or cannot be undone."""
+    payloads = [
+        '{"ORDER_ID": 7, "amount": 1.005}',
+        '{"ORDER_ID": 7, "Order_Id": 8}',
+        '{"order_id": null, "ORDER_ID": 7}',
+        '{"order_id": " 12 ", "customer_id": "13", "amount": " -2.675 "}',
+        '{"order_id": "12a"}',
+        '{"order_id": "true"}',
+        '{"order_id": 1, "amount": "n/a"}',
+        '{"order_id": 1, "amount": 0.0049999999999999999999999}',
+        '{"order_id": 1, "amount": 99999999.995}',
+        '{"order_id": 1, "amount": "36.4"}',
+        '{"order_id": 1, "order_date": "31/12/2025"}',
+        '{"order_id": 1, "order_date": "31/02/2025"}',
+        '{"order_id": 1, "order_date": " 31/12/2025"}',
+        '{"order_id": 1, "order_date": "12/31/2025", "status": 4}',
+        '{"order_id": "99999999999999999999"}',
+        '[{"order_id": 1}]',
+        '{"order_id": 1, "amount"',
+        "",
+    ]
+    df = spark.createDataFrame(list(enumerate(payloads)), "line_no int, payload string")
+    for row in classify_repaired(df).collect():
+        reason, fields = ref.classify(payloads[row.line_no], repaired=True)
+        assert row.reason == reason, payloads[row.line_no]
+        if reason is None:
+            assert [canon(row[k]) for k in ref.FIELDS] == [canon(fields[k]) for k in ref.FIELDS]
+
+
+def test_replays_move_each_line_once(spark, folder, monkeypatch):
+    """Repeated replays add nothing, and one that stops halfway loses and repeats nothing."""
+    job = LandingToBronze(spark, fresh_dir(spark, "test-replay"))
+    job.apply_batch(jobs.read_landing(spark, folder), 0)
+
+    def lines(df):
+        return Counter((r.file_name, r.line_no) for r in df.select("file_name", "line_no").collect())
+
+    good, bad = lines(job.bronze()), lines(job.quarantine())
+    write = landing_to_bronze.write_batch
+    monkeypatch.setattr(landing_to_bronze, "write_batch", lambda df, path, batch_id: write(df.where("line_no % 2 = 0"), path, batch_id))
+    half = job.replay_quarantine()
+    assert lines(job.bronze()) + lines(job.quarantine()) == good + bad
+    monkeypatch.undo()
+    assert half and job.replay_quarantine() and job.replay_quarantine() == 0
+    assert lines(job.bronze()) + lines(job.quarantine()) == good + bad
+    assert lines(job.repaired()) == bad - lines(job.quarantine())
