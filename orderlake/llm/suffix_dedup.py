@@ -38,6 +38,7 @@ LENGTH = 100
 LEAD = 20
 REACH = LENGTH - LEAD + 1
 POSITION_BITS = np.uint64(32)
+BLOCK = 1 << 19
 
 
 def _digests(sums: np.ndarray, falling: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -57,11 +58,29 @@ def _picks(data: np.ndarray, sums: np.ndarray, falling: np.ndarray) -> np.ndarra
     return (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
+def _blocks(batch: pa.RecordBatch, overlap: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, int]]:
+    """Rows with about ``BLOCK`` bytes of text, where each text begins, and the position of the first byte.
+
+    A longer text comes in several blocks, each with the first ``overlap`` bytes of the next one.
+    """
+    for rows in slices(batch, "text", BLOCK):
+        data, offsets = text_bytes(rows.column("text"))
+        if rows.num_rows > 1:
+            yield rows, data, offsets, 0
+        else:
+            for start in range(0, max(len(data), 1), BLOCK):
+                part = data[start : start + BLOCK + overlap]
+                yield rows, part, np.array([0, len(part)]), start
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The picked suffixes of each text with the windows that picked them."""
+    """The picked suffixes of each text with the windows that picked them.
+
+    A run that crosses two blocks of a text counts as two.  Its parts differ from a whole copy
+    elsewhere, so their windows are compared one by one.
+    """
     for batch in batches:
-        for rows in slices(batch, "text"):
-            data, offsets = text_bytes(rows.column("text"))
+        for rows, data, offsets, begin in _blocks(batch, LENGTH - 1):
             if len(data) < LENGTH:
                 continue
             rising, falling = powers(len(data) + 1)
@@ -81,7 +100,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(text.view(np.int64)),
                     rows.column("doc_id").take(pa.array(owner)),
                     rows.column("copy").take(pa.array(owner)),
-                    pa.array((first - offsets[owner]).astype(np.int64)),
+                    pa.array((first - offsets[owner] + begin).astype(np.int64)),
                     pa.array((last - first + 1).astype(np.int32)),
                 ],
                 ["lead", "digest", "doc_id", "copy", "start", "windows"],
@@ -159,16 +178,16 @@ def _sorted_neighbours(entries: DataFrame, keep_leads: bool, scratch: Scratch, n
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Digests of the single windows of each text's runs."""
     for batch in batches:
-        for rows in slices(batch, "text"):
-            data, offsets = text_bytes(rows.column("text"))
+        for rows, data, offsets, begin in _blocks(batch, REACH + LENGTH):
             rising, falling = powers(len(data) + 1)
             sums = prefix_sums(data, False, rising)
             starts, counts, owner = [], [], []
             for row, runs in enumerate(rows.column("runs")):
-                fields = runs.values.flatten()
-                starts.append(fields[0].to_numpy() + offsets[row])
-                counts.append(fields[1].to_numpy().astype(np.int64))
-                owner.append(np.full(len(runs), row))
+                start, count = (field.to_numpy().astype(np.int64) for field in runs.values.flatten())
+                here = slice(None) if rows.num_rows > 1 else (start >= begin) & (start < begin + BLOCK)
+                starts.append(start[here] - begin + offsets[row])
+                counts.append(count[here])
+                owner.append(np.full(len(starts[-1]), row))
             starts, counts, owner = map(np.concatenate, (starts, counts, owner))
             at = np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
             row = np.repeat(owner, counts)
@@ -179,7 +198,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(np.zeros(len(at), np.int64)),
                     rows.column("doc_id").take(pa.array(row)),
                     rows.column("copy").take(pa.array(row)),
-                    pa.array((at - offsets[row]).astype(np.int64)),
+                    pa.array((at - offsets[row] + begin).astype(np.int64)),
                     pa.array(np.ones(len(at), np.int32)),
                 ],
                 ["lead", "digest", "doc_id", "copy", "start", "windows"],
@@ -197,27 +216,29 @@ def _with_spans(documents: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     return documents.join(spans, F.expr("doc_id <=> _doc_id and copy = _copy"), how).drop("_doc_id", "_copy")
 
 
+def _removed(found: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+    """Where the maximal removed stretches of a text begin and end."""
+    if not found.is_valid or not len(found):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    start, count = (field.to_numpy().astype(np.int64) for field in found.values.flatten())
+    order = np.argsort(start)
+    start, end = start[order], np.maximum.accumulate((start + count - 1 + LENGTH)[order])
+    first = np.concatenate([[True], start[1:] > end[:-1]])
+    return start[first], end[np.append(first[1:], True)]
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in slices(batch, "text"):
+        for rows in slices(batch, "text", BLOCK):
             data, offsets = text_bytes(rows.column("text"))
             kept, removed, spans = [], [], []
             for row, found in enumerate(rows.column("spans")):
                 text = data[offsets[row] : offsets[row + 1]]
-                if found.is_valid and len(found):
-                    fields = found.values.flatten()
-                    start, count = fields[0].to_numpy(), fields[1].to_numpy()
-                    change = np.zeros(len(text) + 1, np.int64)
-                    np.add.at(change, start, 1)
-                    np.add.at(change, start + count - 1 + LENGTH, -1)
-                    gone = np.cumsum(change[:-1]) > 0
-                    removed.append(int(gone.sum()))
-                    spans.append(int((gone & ~np.concatenate([[False], gone[:-1]])).sum()))
-                    text = text[~gone]
-                else:
-                    removed.append(0)
-                    spans.append(0)
-                kept.append(text.tobytes())
+                start, end = _removed(found)
+                left = zip([0, *end.tolist()], [*start.tolist(), len(text)], strict=True)
+                kept.append(b"".join(text[a:b].data for a, b in left))
+                removed.append(int((end - start).sum()))
+                spans.append(len(start))
             out = rows.drop_columns(["spans", "copy"])
             for name, values in (("kept", pa.array(kept, pa.binary())), ("n_removed", pa.array(removed, pa.int64())), ("n_spans", pa.array(spans, pa.int64()))):
                 out = out.append_column(name, values)
@@ -225,7 +246,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``kept`` (the bytes left of ``text``), ``n_removed`` and ``n_spans`` (runs removed)."""
+    """``documents`` with ``kept`` (the bytes left of ``text``), ``n_removed`` and ``n_spans`` (runs removed).
+
+    Input columns of these names are replaced; columns named ``copy`` and ``spans`` are left out.
+    """
     scratch = Scratch(documents.sparkSession, "suffix-dedup")
     documents = documents.drop("kept", "n_removed", "n_spans", "spans", "copy").withColumn("doc_id", F.col("doc_id").cast("long"))
     if documents.groupBy("doc_id").count().where("count > 1").isEmpty():
