@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.decontaminate import find_items
@@ -56,11 +56,20 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages of 100 bytes or more that occur earlier.
 
-    Where a cut splits a character, the rest of that character goes too.
+    Where a cut splits a character, the rest of that character goes too.  ``n_chars``, if there is
+    such a column, follows the text; all other columns stay, whatever their names.
     """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    cut = remove_repeats(docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others")))
     whole = F.expr("replace(make_valid_utf8(cast(kept as string)), '�', '')")
-    cut = remove_repeats(docs).withColumn("text", F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text")))
-    return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))).select(docs.columns)
+    cut = cut.withColumn("text", F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text")))
+
+    def column(name: str) -> Column:
+        kept = F.col(name if name in ("doc_id", "text") else f"others.`{name}`")
+        shorter = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(kept) if name == "n_chars" else kept
+        return shorter.cast(docs.schema[name].dataType).alias(name)
+
+    return cut.select(*map(column, docs.columns))
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
