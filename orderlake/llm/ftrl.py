@@ -25,6 +25,8 @@ BITS = 20
 BIAS = 0
 
 Features = Callable[[np.ndarray, np.ndarray], list[np.ndarray]]
+# Bytes of text whose features are held at once: they take about a hundred times as much memory.
+SLICE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ def _features(column: pa.Array, grams: Features, stem_bytes: tuple[int, ...]) ->
 def _labelled(grams: Features, stem_bytes: tuple[int, ...]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", SLICE):
                 slot, row = _features(rows.column("text"), grams, stem_bytes)
                 pairs = np.unique(row.astype(np.int64) << 32 | slot)
                 bounds = np.searchsorted(pairs, np.arange(rows.num_rows + 1) << 32)
@@ -114,7 +116,7 @@ def score(documents: DataFrame, weights: pa.Table, grams: Features, stem_bytes:
         weight = np.zeros(1 << BITS)
         weight[model.value[0]] = model.value[1]
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", SLICE):
                 slot, row = _features(rows.column("text"), grams, stem_bytes)
                 counts = weight[slot] != 0
                 pairs = np.unique(row[counts].astype(np.int64) << 32 | slot[counts])

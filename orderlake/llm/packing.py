@@ -31,6 +31,8 @@ UNIT = 8
 SLOTS = SEQUENCE // UNIT
 END_MARK = 1
 RANK_GROUP = 50_000
+SLICE = 1 << 20
+ENCODED_WORDS = 10_000
 
 
 _LETTER = np.zeros(256, bool)
@@ -68,7 +70,9 @@ class WordTokens:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, hashed: np.ndarray, spans: list[bytes]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast([s.decode("utf-8", "replace") for s in spans], add_special_tokens=False)]
+        texts, encoded = [s.decode("utf-8", "replace") for s in spans], []
+        for start in range(0, len(texts), ENCODED_WORDS):
+            encoded += [e.ids for e in self.tokenizer.encode_batch_fast(texts[start : start + ENCODED_WORDS], add_special_tokens=False)]
         count = np.array([len(e) for e in encoded], np.int64)
         first = len(self.ids) + np.cumsum(count) - count
         self.ids = np.concatenate([self.ids, np.array([i for e in encoded for i in e], np.uint32)])
@@ -100,7 +104,7 @@ def _pieces(tokenizer_file: str, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(tokenizer_file)
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", SLICE):
                 ids, bounds = tokens.encode(rows.column("text"))
                 found: dict[str, list] = {"row": [], "start": [], "length": [], "ids_crc32": [], "doc_tokens": []}
                 cut = []

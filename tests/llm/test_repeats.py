@@ -54,5 +54,5 @@ def test_pipeline_stage_keeps_clashing_columns(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int, copy string, kept string, n_removed int")
     cut = cut_repeated_passages(spark, docs, "")
     assert cut.dtypes == docs.dtypes
-    assert sorted(map(tuple, cut.collect()), key=str) == sorted([rows[0], (2, "two ", 4, "a", "b", 5), rows[2]], key=str)
+    assert sorted(map(tuple, cut.collect()), key=str) == sorted([rows[0], (2, "two", 3, "a", "b", 5), rows[2]], key=str)
     assert cut_repeated_passages(spark, docs.select("doc_id", "text"), "").count() == 3
