@@ -597,6 +597,17 @@ def run_approx_distinct_customers_by_month(spark: SparkSession, folder: str) ->
     return approx.approx_distinct_customers_by_month(_silver(spark, folder, NIGHTLY_RUN))
 
 
+def run_distinct_customers_by_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct ordering customers of every span of months, from monthly summaries that the latest load has renewed."""
+    orders = read_orders(spark, folder)
+    silver = curate.curate_orders(orders, NIGHTLY_RUN)
+    _, hi = _load_bounds(orders)
+    customers = incremental.MonthlyCustomers(spark, fresh_dir(spark, "monthly-customers"))
+    customers.refresh(silver.where(F.col("load_id") < hi))
+    customers.refresh(silver, months=incremental.touched_months(silver.where(F.col("load_id") == hi)))
+    return customers.spans()
+
+
 def run_approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_amount_quantiles(_silver(spark, folder, NIGHTLY_RUN))
 

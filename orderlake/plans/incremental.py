@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,6 +120,41 @@ def touched_months(silver_rows: DataFrame) -> DataFrame:
     return silver_rows.select(*MONTH_KEYS).distinct()
 
 
+class MonthlyCustomers:
+    """A small summary of the ordering customers of each month, from which any span of months is answered.
+
+    Distinct counts of single months can't be added up, because a customer may
+    order in several.  Their sketches can be merged, with a standard error of
+    about one percent whatever the number of customers or months.
+    """
+
+    SKETCH_BITS = 14
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def refresh(self, silver: DataFrame, months: DataFrame | None = None) -> None:
+        """Renew the summaries of ``months`` (rows of order_year, order_month), or of all months, from silver."""
+        known = silver.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        if months is not None:
+            known = known.join(months.select(*MONTH_KEYS).distinct(), MONTH_KEYS, "left_semi")
+        sketches = known.groupBy(*MONTH_KEYS).agg(F.hll_sketch_agg("customer_id", self.SKETCH_BITS).alias("customers"))
+        if months is not None:  # a month without orders keeps no old figures
+            sketches = sketches.unionByName(months.where("order_year is not null").select(*MONTH_KEYS).distinct(), allowMissingColumns=True)
+        _overwrite_partitions(sketches, self.path, MONTH_KEYS)
+
+    def spans(self) -> DataFrame:
+        """Estimated distinct customers from every month with orders to every same or later one."""
+        stored = self.spark.read.schema("customers binary, order_year int, order_month int").parquet(self.path).where("customers is not null")
+        # One row per month, so ordering them all in one task is cheap.
+        so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        months = stored.select(F.make_date("order_year", "order_month", F.lit(1)).alias("month"), "customers")
+        started = months.withColumn("starts", F.collect_list("month").over(so_far)).withColumn("from_month", F.explode("starts"))
+        merged = F.hll_union_agg("customers").over(Window.partitionBy("from_month").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return started.select("from_month", F.col("month").alias("to_month"), F.hll_sketch_estimate(merged).alias("customers"))
+
+
 def month_range_filter(from_month: dt.date, to_month: dt.date):
     """Rows whose order month lies between two month starts, inclusive; null dates are outside."""
     start = F.lit(from_month.replace(day=1).isoformat()).cast("date")
@@ -168,3 +203,12 @@ SELECT CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) A
        count(*) AS row_count, sum(amount) AS total_amount
 FROM orders_raw WHERE amount > 0 AND status IS NOT NULL GROUP BY ALL
 """
+
+# Exact counts; the stored summaries stay within five percent of them.
+DISTINCT_CUSTOMERS_BY_SPAN_SQL = """
+WITH o AS (SELECT DISTINCT CAST(date_trunc('month', order_date) AS DATE) AS m, customer_id FROM orders_raw
+           WHERE amount > 0 AND status IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL),
+months AS (SELECT DISTINCT m FROM o)
+SELECT a.m AS from_month, b.m AS to_month, count(DISTINCT o.customer_id) AS customers
+FROM months a JOIN months b ON a.m <= b.m JOIN o ON o.m BETWEEN a.m AND b.m GROUP BY ALL
+"""

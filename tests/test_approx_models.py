@@ -10,6 +10,8 @@ from orderlake import jobs
 from orderlake.model import NIGHTLY_RUN
 from orderlake.operators import models
 from orderlake.operators.skew import salted_join
+from orderlake.plans import incremental
+from tests.oracle import duck
 
 STRATUM = (
     "CASE WHEN lower(regexp_replace(status, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g'))"
@@ -161,3 +163,22 @@ def test_salted_join_matches_plain_join(spark):
     a = sorted(tuple(r) for r in salted_join(big, small, "k", salts=8).collect())
     b = sorted(tuple(r) for r in big.join(small, "k", "left").collect())
     assert a == b
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_distinct_customers_of_every_span(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    exact = {(a, b): n for a, b, n in duck(folder).sql(incremental.DISTINCT_CUSTOMERS_BY_SPAN_SQL).fetchall()}
+    found = {(r.from_month, r.to_month): r.customers for r in jobs.run_distinct_customers_by_span(spark, folder).collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[span] - n) <= 0.05 * n for span, n in exact.items())
+
+
+def test_a_month_that_lost_its_orders_leaves_the_spans(spark, sf_tiny):
+    silver = jobs._silver(spark, sf_tiny, jobs.NIGHTLY_RUN)
+    customers = incremental.MonthlyCustomers(spark, jobs.fresh_dir(spark, "test-customers"))
+    customers.refresh(silver)
+    before = customers.spans().where("from_month = to_month").count()
+    march = silver.where("order_year = 2025 and order_month = 3")
+    customers.refresh(silver.exceptAll(march), months=incremental.touched_months(march))
+    assert customers.spans().where("from_month = to_month").count() == before - 1
