@@ -22,14 +22,6 @@ class Scratch:
         self._saved.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def release(self) -> None:
-        """Have the shuffle files of finished jobs deleted now.
-
-        Spark deletes them once the driver has collected the objects that stand for them, which
-        may take until after the next large shuffle.
-        """
-        self.spark._jvm.System.gc()
-
     def drop(self, *names: str) -> None:
         """Remove tables that this object saved and that nothing reads any more."""
         for name in names:

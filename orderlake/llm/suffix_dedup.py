@@ -258,16 +258,13 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         among = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
         documents = scratch.save(documents.withColumn("copy", F.row_number().over(among)), "numbered")
     texts = documents.select("doc_id", "copy", "text")
-    scratch.release()
 
     runs = _sorted_neighbours(texts.mapInArrow(_runs, RUN_SCHEMA), True, scratch, "suffixes")
     doubtful = _spans(runs.where("state = 2"), "runs")
     doubtful = scratch.save(doubtful, "doubtful")
-    scratch.release()
     near = likely_ids(texts, doubtful.select(F.coalesce("doc_id", F.lit(-1)).alias("_id")), F.coalesce("doc_id", F.lit(-1)), "_id")
     windows = _with_spans(near, doubtful, "inner").mapInArrow(_windows, RUN_SCHEMA)
     single = _sorted_neighbours(windows, False, scratch, "windows")
-    scratch.release()
     spans = scratch.save(_spans(runs.where("state = 1").unionByName(single.where("state = 1")), "spans"), "spans")
     schema = documents.drop("copy").schema.add("kept", "binary").add("n_removed", "long").add("n_spans", "long")
     return _with_spans(documents, spans, "left").mapInArrow(_cut, schema)
