@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import cut_repeated_passages
-from orderlake.llm import suffix_dedup
+from orderlake.llm import ngram_join, suffix_dedup
 from orderlake.llm.suffix_dedup import LENGTH, remove_repeats
 
 
@@ -56,3 +56,15 @@ def test_pipeline_stage_keeps_clashing_columns(spark):
     assert cut.dtypes == docs.dtypes
     assert sorted(map(tuple, cut.collect()), key=str) == sorted([rows[0], (2, "two", 3, "a", "b", 5), rows[2]], key=str)
     assert cut_repeated_passages(spark, docs.select("doc_id", "text"), "").count() == 3
+
+
+@pytest.mark.parametrize("most_heavy", [1, 10**9])
+def test_shared_ngrams_of_light_and_heavy_groups(spark, monkeypatch, most_heavy):
+    monkeypatch.setattr(ngram_join, "MOST_HEAVY", most_heavy)
+    rows = [(gram, (gram * 7 + i) % 11 - 5, 20 + (gram * 7 + i) % 11) for gram in range(-30, 30) for i in range(abs(gram) % 4 + 1)]
+    holders = {}
+    for gram, name, size in rows:
+        holders.setdefault(gram, set()).add((name, size))
+    expected = {(gram, min(held)[0], name, size) for gram, held in holders.items() if len(held) > 1 for name, size in held}
+    found = ngram_join._shared_ngrams(spark.createDataFrame(rows + rows[::3], "gram long, class long, n long")).collect()
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)
