@@ -16,11 +16,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.columns import utc_date
 from orderlake.model import BRONZE, GOLD, NIGHTLY_RUN, SILVER, RunContext
 from orderlake.operators import approx, curate, customers, models, profiling, quality, sales, timeseries, versions
 from orderlake.operators.differences import row_differences
-from orderlake.plans import erasure, incremental, pipeline
+from orderlake.plans import erasure, incremental, pipeline, seeding
 from orderlake.plans.layers import LayerStore, resolve_namespace
+from orderlake.plans.ledger import GoldLedger
 from orderlake.session import fresh_dir
 from orderlake.sources import landing
 from orderlake.sources.tables import read_environments, read_landing, read_landing_files, read_orders, read_updates
@@ -327,6 +329,26 @@ def run_erase_customers(
     return erasure.erase_customers(_nightly(spark, folder, NIGHTLY_RUN, environment)[0], customer_ids)
 
 
+def run_seed_test_environment(
+    spark: SparkSession,
+    folder: str,
+    source: str = "prod",
+    target: str = "test",
+    secret: str = "sandbox replay",
+    ctx: RunContext = NIGHTLY_RUN,
+) -> DataFrame:
+    """The target's bronze after it was filled with the source's orders under pseudonymous customer ids.
+
+    The default secret only serves replays in a sandbox; it is no secret.
+    """
+    target_namespace = resolve_namespace(read_environments(spark, folder), target)
+    if source == target:
+        raise ValueError("source and target must be different environments")
+    filled, _ = _nightly(spark, folder, ctx, source)
+    store = LayerStore(spark, filled.root, target_namespace, filled.schema_prefix)
+    return seeding.seed_environment(filled, store, secret, ctx).bronze
+
+
 def run_compare_layer_versions(spark: SparkSession, folder: str, environment: str | None = None) -> DataFrame:
     """Orders in which silver of everything received differs from silver of the bronze orders alone."""
     store, _ = _nightly(spark, folder, NIGHTLY_RUN, environment)
@@ -438,6 +460,17 @@ def run_gold_month_changes(spark: SparkSession, folder: str, ctx: RunContext = N
     return quality.gold_changes(spark.read.parquet(snapshot), gold.read())
 
 
+def run_gold_correction_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """What each day's arrivals changed in each month's sales, booked in two runs of which the second adds the latest day."""
+    sources = read_orders(spark, folder), read_landing(spark, folder), read_updates(spark, folder)
+    ledger = GoldLedger(spark, fresh_dir(spark, "gold-ledger"))
+    latest = sources[0].agg(F.max(utc_date("ingested_at"))).first()[0]
+    if latest is not None:
+        ledger.book(*sources, through=latest - dt.timedelta(days=1))
+    ledger.book(*sources)
+    return ledger.read()
+
+
 def run_partitioned_silver_export(spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
     return incremental.export_partitioned_silver(_silver(spark, folder, ctx), fresh_dir(spark, "silver-export"))
 
@@ -490,6 +523,10 @@ def run_order_status_history(spark: SparkSession, folder: str) -> DataFrame:
     return versions.order_status_history(read_orders(spark, folder), read_updates(spark, folder))
 
 
+def run_order_backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.order_backlog_by_day(read_orders(spark, folder), read_updates(spark, folder))
+
+
 def run_order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return versions.order_status_transitions(read_orders(spark, folder), read_updates(spark, folder))
 

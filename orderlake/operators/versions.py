@@ -203,6 +203,49 @@ def order_status_history(bronze: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def order_backlog_by_day(bronze: DataFrame, updates: DataFrame) -> DataFrame:
+    """Orders still pending or processing at the end of each UTC day, and how long they had been so on average.
+
+    A period of waiting adds one order to its status on its first day and takes
+    it away on the day it ends, so the backlog is a running sum over a small
+    table of daily changes, however long orders wait.  A deleted order stops
+    waiting; days without changes repeat the orders of the day before.
+    """
+    known = bronze.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.max("updated_at").alias("_updated"))
+    deletes = updates.where(change_kind() == "delete").select("order_id", "changed_at")
+    valid_delete = F.when(F.col("_updated").isNull() | (F.col("changed_at") >= F.col("_updated")), F.col("changed_at"))
+    removed = known.join(deletes, "order_id", "left").groupBy("order_id").agg(F.min(valid_delete).alias("_removed"))
+    periods = order_status_history(bronze, updates).join(removed, "order_id").select(
+        fold_status().alias("status"),
+        F.col("valid_from"),
+        utc_date("valid_from").alias("_first"),
+        utc_date(F.least("valid_to", "_removed")).alias("_end"),
+    )
+    waits = F.col("status").isin("pending", "processing") & (F.col("_end").isNull() | (F.col("_end") > F.col("_first")))
+    since = F.unix_micros("valid_from").cast("decimal(20,0)")
+    changes = F.array(
+        F.struct(F.col("_first").alias("day"), F.when(waits, 1).otherwise(0).alias("n"), F.col("_first").alias("seen")),
+        F.struct(F.col("_end").alias("day"), F.when(waits, -1).otherwise(0).alias("n"), F.col("_first").alias("seen")),
+    )
+    daily = (
+        periods.select("status", since.alias("since"), F.explode(changes).alias("c"))
+        .where("c.day is not null")
+        .groupBy("status", "c.day")
+        .agg(F.sum("c.n").alias("n"), F.sum(F.col("since") * F.col("c.n")).alias("since"), F.max("c.seen").alias("seen"))
+    )
+    # From here on there is one row per status and day at most.
+    so_far = Window.partitionBy("status").orderBy("day")
+    last_day = F.max("seen").over(Window.partitionBy())
+    next_change = F.date_sub(F.lead("day").over(so_far), 1)
+    spans = daily.select(
+        "status", "day", F.sum("n").over(so_far).alias("orders"), F.sum("since").over(so_far).alias("since"), next_change.alias("until"), last_day.alias("last")
+    ).where("orders > 0 and day <= last")
+    days = spans.withColumn("day", F.explode(F.sequence("day", F.least("until", "last"))))
+    midnight = (F.unix_date("day") + 1).cast("decimal(10,0)") * F.lit(86_400_000_000).cast("decimal(11,0)")
+    waited = F.col("orders").cast("decimal(12,0)") * midnight - F.col("since")
+    return days.select("day", "status", "orders", (waited.cast("double") / F.col("orders") / 86_400_000_000).alias("avg_wait_days"))
+
+
 def order_status_transitions(bronze: DataFrame, updates: DataFrame) -> DataFrame:
     """Counts of each from-to status change between consecutive periods of an order."""
     periods = order_status_history(bronze, updates)
@@ -444,6 +487,19 @@ WITH ch AS (SELECT DISTINCT ON (change_id) * FROM order_updates)
 
 ORDER_STATUS_HISTORY_SQL = _HISTORY + "SELECT order_id, status, valid_from, valid_to, valid_to IS NULL AS is_current FROM h"
 
+ORDER_BACKLOG_BY_DAY_SQL = _HISTORY + f"""
+, o AS (SELECT order_id, max(updated_at) AS upd FROM orders_raw WHERE order_id IS NOT NULL GROUP BY order_id)
+, d AS (SELECT o.order_id, min(u.changed_at) AS gone FROM o JOIN order_updates u ON u.order_id = o.order_id
+        WHERE {_KIND} = 'delete' AND (o.upd IS NULL OR u.changed_at >= o.upd) GROUP BY o.order_id)
+, k AS (SELECT h.*, d.gone FROM h JOIN o ON h.order_id = o.order_id LEFT JOIN d ON h.order_id = d.order_id)
+, days AS (SELECT CAST(unnest(generate_series(min(CAST(valid_from AT TIME ZONE 'UTC' AS DATE)), max(CAST(valid_from AT TIME ZONE 'UTC' AS DATE)),
+                                              INTERVAL 1 DAY)) AS DATE) AS day FROM k)
+, ends AS (SELECT day, CAST(day + INTERVAL 1 DAY AS TIMESTAMP) AT TIME ZONE 'UTC' AS midnight FROM days)
+SELECT day, {_FOLD.format(c="status")} AS status, count(*) AS orders, avg(epoch(midnight) - epoch(valid_from)) / 86400 AS avg_wait_days
+FROM ends JOIN k ON valid_from < midnight AND (valid_to IS NULL OR valid_to >= midnight) AND (gone IS NULL OR gone >= midnight)
+WHERE {_FOLD.format(c="status")} IN ('pending', 'processing') GROUP BY ALL
+"""
+
 ORDER_STATUS_TRANSITIONS_SQL = _HISTORY + """
 , t AS (SELECT order_id, lag(status) OVER (PARTITION BY order_id ORDER BY valid_from) AS from_status, status AS to_status FROM h)
 SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT order_id) AS orders
