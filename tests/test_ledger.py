@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake import jobs
 from orderlake.model import BRONZE_SCHEMA, LANDING_SCHEMA, UPDATES_SCHEMA
-from orderlake.operators.versions import ORDER_BACKLOG_BY_DAY_SQL, current_monthly_sales, merge_order_updates
+from orderlake.operators.versions import ORDER_BACKLOG_BY_DAY_SQL, current_monthly_sales, merge_order_updates, order_backlog_by_day
 from orderlake.plans.ledger import GoldLedger
 from orderlake.session import fresh_dir
 from orderlake.sources.landing import ingest_landing_json
@@ -81,3 +81,23 @@ def test_orders_move_between_groups_once(spark):
 
 def test_backlog_equals_a_count_day_by_day(spark, folder):
     assert_matches_sql(jobs.run_order_backlog_by_day(spark, folder), folder, ORDER_BACKLOG_BY_DAY_SQL)
+
+
+def test_nothing_received(spark):
+    nothing = [spark.createDataFrame([], schema) for schema in (BRONZE_SCHEMA, LANDING_SCHEMA, UPDATES_SCHEMA)]
+    ledger = GoldLedger(spark, fresh_dir(spark, "ledger-test"))
+    ledger.book(*nothing)
+    assert ledger.booked_through() is None and ledger.read().isEmpty()
+    assert order_backlog_by_day(nothing[0], nothing[2]).isEmpty()
+
+
+def test_redelivered_lines_add_nothing(spark):
+    payload = '{"order_id": 1, "customer_id": 7, "order_date": "2025-12-31", "amount": 10.00, "status": "pending", "created_at": "%s", "updated_at": "%s"}'
+    stamp = "2026-01-01T00:00:00Z"
+    lines = [("a.json", 1, at(1, 5), payload % (stamp, stamp)), ("a.json", 1, at(3, 5), payload % (stamp, stamp))]
+    sources = spark.createDataFrame([], BRONZE_SCHEMA), spark.createDataFrame(lines, LANDING_SCHEMA), spark.createDataFrame([], UPDATES_SCHEMA)
+    assert ingest_landing_json(sources[1]).count() == 1
+    ledger = GoldLedger(spark, fresh_dir(spark, "ledger-test"))
+    for through in (dt.date(2026, 1, 1), None):
+        ledger.book(*sources, through)
+        assert [tuple(r) for r in ledger.read().collect()] == [(dt.date(2026, 1, 1), 2025, 12, "pending", 1, 10)]
