@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.session import fresh_dir
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """A new folder below the shared one that holds the intermediate tables of one job."""
@@ -16,9 +18,17 @@ class Scratch:
         self._saved: set[str] = set()
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` once and return it as read back, with its lineage cut."""
+        """Write ``df`` once and return it as read back, with its lineage cut.
+
+        Nothing needs the shuffle files behind it after that, so Spark removes them at once.
+        """
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(RELEASE_SHUFFLES, "false")
+        self.spark.conf.set(RELEASE_SHUFFLES, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(RELEASE_SHUFFLES, before)
         self._saved.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
