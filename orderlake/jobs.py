@@ -428,10 +428,11 @@ def run_incremental_gold_refresh(
     up_to = hi if up_to_load_id is None else up_to_load_id
     first = min((lo + up_to) // 2, up_to)
     gold = incremental.MonthlyGold(spark, fresh_dir(spark, "gold-monthly"))
-    gold.refresh(curate.curate_orders(orders.where(F.col("load_id") <= first), ctx), ctx)
-    silver_now = curate.curate_orders(orders.where(F.col("load_id") <= up_to), ctx)
-    new_rows = silver_now.where(F.col("load_id") > first)
-    gold.refresh(silver_now, ctx, months=incremental.touched_months(new_rows))
+    silver = incremental.MonthlySilver(spark, fresh_dir(spark, "silver-monthly"))
+    silver.add(curate.curate_orders(orders.where(F.col("load_id") <= first), ctx), first)
+    gold.refresh(silver.read(), ctx)
+    months = silver.add(curate.curate_orders(orders.where((F.col("load_id") > first) & (F.col("load_id") <= up_to)), ctx), up_to)
+    gold.refresh(silver.read(months), ctx, months)
     return gold.read()
 
 
@@ -450,13 +451,15 @@ def run_backfill_gold_months(
 def run_gold_month_changes(spark: SparkSession, folder: str, ctx: RunContext = NIGHTLY_RUN) -> DataFrame:
     """What the latest load changed in gold: stored gold before it, refreshed after it, compared per group."""
     orders = read_orders(spark, folder)
-    _, hi = _load_bounds(orders)
+    lo, hi = _load_bounds(orders)
     gold = incremental.MonthlyGold(spark, fresh_dir(spark, "gold-monthly"))
-    gold.refresh(curate.curate_orders(orders.where(F.col("load_id") < hi), ctx), ctx)
+    silver = incremental.MonthlySilver(spark, fresh_dir(spark, "silver-monthly"))
+    silver.add(curate.curate_orders(orders.where(F.col("load_id") < hi), ctx), lo)
+    gold.refresh(silver.read(), ctx)
     snapshot = fresh_dir(spark, "gold-before")
     gold.read().write.parquet(snapshot)
-    silver = curate.curate_orders(orders, ctx)
-    gold.refresh(silver, ctx, months=incremental.touched_months(silver.where(F.col("load_id") == hi)))
+    months = silver.add(curate.curate_orders(orders.where(F.col("load_id") == hi), ctx), hi)
+    gold.refresh(silver.read(months), ctx, months)
     return quality.gold_changes(spark.read.parquet(snapshot), gold.read())
 
 

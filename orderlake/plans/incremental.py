@@ -84,6 +84,36 @@ class IncrementalBronzeLoad:
         return _read_partitioned(self.spark, self.data, BRONZE_SCHEMA)
 
 
+class MonthlySilver:
+    """Silver stored by order month, so that a refresh of a few months reads only their files.
+
+    Within a month each load has a folder of its own.  A load that is taken in
+    again after a stop replaces its own rows and repeats none.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(T.StructType(SILVER_SCHEMA.fields + [T.StructField("load", T.LongType())])).parquet(self.path)
+
+    def add(self, silver: DataFrame, load: int) -> DataFrame:
+        """Store the curated rows of one load; return the months that they fall into."""
+        rows = silver.select(*SILVER_SCHEMA.fieldNames(), F.lit(load).cast("long").alias("load"))
+        _overwrite_partitions(rows, self.path, [*MONTH_KEYS, "load"])
+        return touched_months(self._stored().where(F.col("load") == load))
+
+    def read(self, months: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of ``months`` (rows of order_year, order_month; null is the month of undated orders)."""
+        stored = self._stored()
+        if months is not None:
+            # One number per calendar month: known before the scan, they keep it out of all other folders.
+            month = F.coalesce(F.col("order_year") * 12 + F.col("order_month"), F.lit(-1))
+            stored = stored.where(month.isin([row[0] for row in months.select(month).distinct().collect()]))
+        return stored.select(*SILVER_SCHEMA.fieldNames())
+
+
 class MonthlyGold:
     """Gold stored by order month, so single months can be recomputed in place.
 

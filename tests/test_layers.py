@@ -1,5 +1,6 @@
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake import jobs
 from orderlake.model import BRONZE, GOLD, NIGHTLY_RUN, SILVER, RunContext
 from orderlake.operators import curate
+from orderlake.operators.sales import gold_orders
 from orderlake.plans import incremental, pipeline
 from orderlake.plans.layers import LayerStore, UnknownEnvironment, resolve_namespace
 from orderlake.session import fresh_dir
@@ -120,7 +122,6 @@ def test_incremental_gold_rewrites_only_touched_months(spark, sf_small):
     import os
 
     from orderlake.operators.curate import curate_orders
-    from orderlake.operators.sales import gold_orders
 
     ctx = RunContext.at("2027-02-01 02:00:00")
     orders = read_orders(spark, sf_small)
@@ -172,3 +173,24 @@ def test_months_without_silver_rows_leave_gold(spark, sf_small):
     emptied = silver.where("NOT (order_year = 2025 AND order_month = 3)")
     year = incremental.backfill_gold_months(gold, emptied, NIGHTLY_RUN, dt.date(2025, 1, 1), dt.date(2025, 12, 1))
     assert sorted(r.order_month for r in year.select("order_month").distinct().collect()) == [m for m in range(1, 13) if m != 3]
+
+
+def test_a_refresh_reads_only_the_files_of_its_months(spark, sf_small):
+    orders = read_orders(spark, sf_small)
+    last = orders.agg(F.max("load_id")).first()[0]
+    silver = incremental.MonthlySilver(spark, tempfile.mkdtemp())
+    silver.add(curate.curate_orders(orders.where(F.col("load_id") < last), NIGHTLY_RUN), 0)
+    gold = incremental.MonthlyGold(spark, tempfile.mkdtemp())
+    gold.refresh(silver.read(), NIGHTLY_RUN)
+    for _ in range(2):  # taken in again, a load adds nothing
+        months = silver.add(curate.curate_orders(orders.where(F.col("load_id") == last), NIGHTLY_RUN), last)
+    rows = curate.curate_orders(orders, NIGHTLY_RUN)
+    assert silver.read().count() == rows.count()
+
+    touched = {f"order_year={r.order_year}/order_month={r.order_month}" for r in months.collect()}
+    others = [f for f in Path(silver.path).rglob("*.parquet") if str(f.parent.parent.relative_to(silver.path)) not in touched]
+    assert touched and others
+    for file in others:  # made unreadable on purpose: reading any of them fails
+        file.write_bytes(b"damaged")
+    gold.refresh(silver.read(months), NIGHTLY_RUN, months)
+    assert sorted(map(repr, gold.read().collect())) == sorted(map(repr, gold_orders(rows, NIGHTLY_RUN).select(gold.read().columns).collect()))
