@@ -23,6 +23,7 @@ from orderlake.operators.differences import row_differences
 from orderlake.plans import erasure, incremental, pipeline, seeding
 from orderlake.plans.layers import LayerStore, resolve_namespace
 from orderlake.plans.ledger import GoldLedger
+from orderlake.plans.order_tables import OrderTables, change_feed_effect
 from orderlake.session import fresh_dir
 from orderlake.sources import landing
 from orderlake.sources.tables import read_environments, read_landing, read_landing_files, read_orders, read_updates
@@ -489,6 +490,16 @@ def run_latest_order_version(spark: SparkSession, folder: str) -> DataFrame:
     return versions.latest_order_version(read_orders(spark, folder))
 
 
+def run_change_feed_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """What the change feed did to the orders received, from two stored tables in the same buckets."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tables = OrderTables(spark, f"order_tables_{uuid.uuid4().hex[:12]}", fresh_dir(spark, "order-tables"), buckets)
+    orders = read_orders(spark, folder)
+    received = tables.store("received", versions.latest_order_version(orders))
+    current = tables.store("present", versions.merge_order_updates(orders, read_updates(spark, folder)))
+    return change_feed_effect(received, current)
+
+
 def run_merge_order_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the whole change feed into a current-orders table in place; set rejected changes aside."""
     target = order_upserts.OrderUpserts(spark, fresh_dir(spark, "current-orders"))
