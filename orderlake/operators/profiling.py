@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from orderlake.functions.columns import (
     count_when,
@@ -105,18 +106,22 @@ def status_value_audit(bronze: DataFrame) -> DataFrame:
 def duplicate_order_report(bronze: DataFrame) -> DataFrame:
     """Order ids seen in more than one bronze row: exact copies versus conflicting versions.
 
-    Rows are hash-partitioned once by order id; the per-row-content and the
-    per-order aggregates both run on that partitioning, so there is one shuffle.
+    Rows are partitioned and sorted once by order id and content, so that equal rows and equal
+    statuses stand together.  Sorting can spill, and only repeated orders reach the aggregate.
     """
-    cols = bronze.columns
-    by_order = bronze.where(F.col("order_id").isNotNull()).repartition("order_id")
-    versions = by_order.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    per_order = versions.groupBy("order_id").agg(
-        F.sum("_copies").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_distinct("status").alias("statuses"),
+    others = ["status", *(c for c in bronze.columns if c not in ("order_id", "status"))]
+    row, sorted_rows = F.struct(*others), Window.partitionBy("order_id").orderBy(*others)
+    repeated = (
+        bronze.where(F.col("order_id").isNotNull())
+        .withColumns({"_before": F.lag(row).over(sorted_rows), "_more": F.lead(F.lit(True)).over(sorted_rows)})
+        .where(F.col("_before").isNotNull() | F.col("_more"))
     )
-    return per_order.where(F.col("rows") > 1).withColumn("conflicting", F.col("distinct_rows") > 1)
+    per_order = repeated.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        count_when(~row.eqNullSafe(F.col("_before"))).alias("distinct_rows"),
+        count_when(F.col("status").isNotNull() & ~F.col("status").eqNullSafe(F.col("_before.status"))).alias("statuses"),
+    )
+    return per_order.withColumn("conflicting", F.col("distinct_rows") > 1)
 
 
 def timestamp_anomalies(bronze: DataFrame, as_of) -> DataFrame:

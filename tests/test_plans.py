@@ -80,3 +80,8 @@ def test_no_python_in_plans(spark, sf_tiny, name, static_plans):
 def test_duplicate_report_and_latest_version_shuffle_once(spark, sf_tiny, static_plans):
     assert _shuffles(_plan(jobs.run_duplicate_order_report(spark, sf_tiny))) == 1
     assert _shuffles(_plan(jobs.run_latest_order_version(spark, sf_tiny))) == 1
+
+
+def test_duplicate_report_keeps_no_whole_rows_in_its_aggregates(spark, sf_tiny, static_plans):
+    keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", _plan(jobs.run_duplicate_order_report(spark, sf_tiny)))
+    assert keys and all(re.fullmatch(r"order_id#\d+L", k) for k in keys)
