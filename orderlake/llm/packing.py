@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ END_MARK = 1
 RANK_GROUP = 50_000
 SLICE = 1 << 20
 ENCODED_WORDS = 10_000
+KEPT_WORDS = 1_000_000
 
 
 _LETTER = np.zeros(256, bool)
@@ -56,7 +58,7 @@ def _before_punctuation(data: np.ndarray) -> np.ndarray:
 class WordTokens:
     """Token ids of whole texts from a tokenizer that folds case and splits letters from punctuation and white space.
 
-    Each distinct word of a task is encoded once; texts are put together from their words' ids.
+    Each distinct word is encoded once; texts are put together from their words' ids.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -64,6 +66,10 @@ class WordTokens:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all encoded words."""
         self.known = np.zeros(0, np.uint64)
         self.first = np.zeros(0, np.int64)
         self.count = np.zeros(0, np.int64)
@@ -77,7 +83,7 @@ class WordTokens:
         first = len(self.ids) + np.cumsum(count) - count
         self.ids = np.concatenate([self.ids, np.array([i for e in encoded for i in e], np.uint32)])
         known = np.concatenate([self.known, hashed])
-        order = np.argsort(known)
+        order = np.argsort(known, kind="stable")  # merges the two sorted parts
         self.known, self.first, self.count = known[order], np.concatenate([self.first, first])[order], np.concatenate([self.count, count])[order]
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +96,7 @@ class WordTokens:
             starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
             first = np.searchsorted(starts, offsets)
         distinct, where, word = np.unique(span_hashes(data, starts, ends, lower=plain), return_index=True, return_inverse=True)
-        new = np.flatnonzero(~np.isin(distinct, self.known, assume_unique=True))
+        new = np.flatnonzero(np.searchsorted(self.known, distinct) == np.searchsorted(self.known, distinct, side="right"))
         if len(new):
             self._learn(distinct[new], [data[starts[i] : ends[i]].tobytes() for i in where[new].tolist()])
         at = np.searchsorted(self.known, distinct)[word]
@@ -100,9 +106,17 @@ class WordTokens:
         return self.ids[index], total[first]
 
 
+@lru_cache(maxsize=1)
+def _kept_tokens(tokenizer_file: str) -> WordTokens:
+    """The tokenizer of this Python worker, whose later tasks meet mostly words that it has encoded."""
+    return WordTokens(tokenizer_file)
+
+
 def _pieces(tokenizer_file: str, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer_file)
+        tokens = _kept_tokens(tokenizer_file)
+        if len(tokens.known) > KEPT_WORDS:
+            tokens.forget()
         for batch in batches:
             for rows in slices(batch, "text", SLICE):
                 ids, bounds = tokens.encode(rows.column("text"))
