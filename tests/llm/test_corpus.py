@@ -12,7 +12,7 @@ from corpus_pipeline import keep_one_of_near_copies, pack_sequences
 from orderlake.llm.decontaminate import find_items
 from orderlake.llm.licenses import NOTICES, common_licenses, find_licenses
 from orderlake.llm.nearest import nearest
-from orderlake.llm.ngram_join import ngram_components
+from orderlake.llm.ngram_join import _folded, _sketch, ngram_components
 from orderlake.llm.packing import SEQUENCE, pack
 from orderlake.llm.scratch import Scratch
 from orderlake.llm.suffix_dedup import LENGTH, remove_repeats
@@ -65,6 +65,35 @@ def test_links_through_a_row_without_an_id(spark):
     assert {r.component_id for r in apart.collect()} == {1, 2}
 
 
+def test_whole_sets_are_read_for_close_documents_only(spark, monkeypatch):
+    """Made-up documents that share their rarest words but little else, and one near copy."""
+    common = [prose(1) for _ in range(40)]
+    passages = [" ".join(f"rare{k}x{i}" for i in range(60)) for k in range(10)]
+    rows = [(i, f"{passages[i // 2]} {' '.join(RNG.choice(common, 140))}") for i in range(20)]
+    rows.append((20, f"{rows[0][1]} more"))
+    read, save = [], Scratch.save
+
+    def noted(self, df, name):
+        saved = save(self, df, name)
+        if dict(df.dtypes).get("grams") == "binary":
+            read.extend(r.owner for r in saved.select("owner").collect())
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", noted)
+    linked = {r.doc_id: r.component_id for r in ngram_components(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()}
+    assert linked == {i: i for i in range(20)} | {20: 0}
+    assert set(read) == {0, 20}
+
+
+@pytest.mark.parametrize("size", [1, 63, 64, 65, 700, 5000])
+def test_sketches_differ_in_no_more_bits_than_sets_in_ngrams(size):
+    whole = np.unique(RNG.integers(0, 2**64, size + 600, dtype=np.uint64))
+    for left, right in ((whole[:size], whole[:size]), (whole[:size], whole[5 : size + 90]), (whole[:size], whole[size:])):
+        a, b = _sketch(left), _sketch(right)
+        bits = _folded(a, min(len(a), len(b))) ^ _folded(b, min(len(a), len(b)))
+        assert bits.bit_count() <= len(np.setxor1d(left, right))
+
+
 def test_near_copies_among_repeated_ids(spark):
     first, other, third = prose(300), prose(300), prose(300)
     rows = [(1, first), (2, f"{first} more"), (2, other), (3, third), (3, third), (None, f"{third} more"), (None, None)]
